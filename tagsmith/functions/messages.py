@@ -71,10 +71,12 @@ def decoded_request(value: Column) -> Column:
     error is 'malformed' when the text is not a JSON object (after unwrapping
     a JSON string once) or a field has the wrong JSON type, 'missing_title'
     when title is absent or null, else null.  Rejected records carry null
-    message fields.  ``id`` is the replayed question id when present.
+    message fields.  ``obj_id`` and ``obj_sent_us`` are the replayed question
+    id and send time of any record that is a JSON object, valid or not.
     """
     doc = parse_json_once_unwrapped(value)
-    well_typed = is_json_object(doc)
+    is_object = is_json_object(doc)
+    well_typed = is_object
     for name in TEXT_FIELDS + ("timestamp",):
         well_typed = well_typed & _is_scalar_or_absent(field_kind(doc, name))
     well_typed = well_typed & _is_string_array_or_null(field_kind(doc, "tags"))
@@ -93,7 +95,8 @@ def decoded_request(value: Column) -> Column:
         keep(F.try_variant_get(doc, "$.tags", "array<string>")).alias("tags"),
         keep(field(doc, "timestamp")).alias("timestamp"),
         keep(exact_epoch_micros(field_text(doc, "timestamp"))).alias("sent_us"),
-        keep(F.try_variant_get(doc, "$.id", "bigint")).alias("id"),
+        F.when(is_object, F.try_variant_get(doc, "$.id", "bigint")).alias("obj_id"),
+        F.when(is_object, exact_epoch_micros(field_text(doc, "timestamp"))).alias("obj_sent_us"),
         error.alias("error"),
     )
 

@@ -9,7 +9,7 @@ projections or single-shuffle aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsmith.functions.messages import (
@@ -28,7 +28,8 @@ def decode_messages(requests: DataFrame) -> DataFrame:
 
     Besides the decoded columns this keeps what later steps need from the
     envelope: broker_ts, key, the raw value, the raw timestamp (a VARIANT, so
-    responses can echo it unchanged) and msg_id, the replayed question id.
+    responses can echo it unchanged), and msg_id and msg_sent_us, the
+    replayed question id and send time of any record that is a JSON object.
     """
     d = requests.select("request_id", "broker_ts", "key", "value",
                         decoded_request(F.col("value")).alias("m"))
@@ -36,7 +37,8 @@ def decode_messages(requests: DataFrame) -> DataFrame:
                     F.col("m.sid").alias("sid"), F.col("m.title").alias("title"),
                     F.col("m.content").alias("content"), F.col("m.tags").alias("tags"),
                     F.col("m.sent_us").alias("sent_us"), F.col("m.timestamp").alias("timestamp"),
-                    F.col("m.id").alias("msg_id"), F.col("m.error").alias("error"))
+                    F.col("m.obj_id").alias("msg_id"), F.col("m.obj_sent_us").alias("msg_sent_us"),
+                    F.col("m.error").alias("error"))
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -152,7 +154,37 @@ def message_latency(responses: DataFrame) -> DataFrame:
         (F.col("received_us") - F.col("sent_us")).alias("latency_us"))
 
 
-def first_by_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each key group under ``order`` (row_number = 1)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+SESSION_BUCKETS = 64
+UNADDRESSED = "unaddressed"
+
+
+def session_route(sid: Column, buckets: int = SESSION_BUCKETS) -> Column:
+    """Destination of a response: a bucket fixed by the hash of its sid, or
+    the separate 'unaddressed' destination when there is no sid.
+
+    xxhash64 of a null is not null, so a null sid is routed apart explicitly.
+    """
+    return (F.when(sid.isNull(), F.lit(UNADDRESSED))
+            .otherwise(F.format_string("s%03d", F.pmod(F.xxhash64(sid), F.lit(buckets)))))
+
+
+def write_routed(routed: DataFrame, path: str, buckets: int = SESSION_BUCKETS) -> None:
+    """Write responses into one folder per destination (``route=...``).
+
+    Each task sorts its rows by destination and streams them out, so a
+    session holding a large share of the traffic is still written by many
+    tasks instead of being funnelled into one.
+    """
+    (routed.withColumn("route", session_route(F.col("sid"), buckets))
+     .sortWithinPartitions("route")
+     .write.mode("errorifexists").partitionBy("route").parquet(path))
+
+
+def read_routed(spark, path: str, sid: str | None = None) -> DataFrame:
+    """Read routed responses back; with ``sid``, only that session's
+    destination folder is scanned (partition pruning)."""
+    df = spark.read.parquet(path)
+    if sid is not None:
+        route = spark.range(1).select(session_route(F.lit(sid)).alias("r")).first()["r"]
+        df = df.where((F.col("route") == route) & (F.col("sid") == sid))
+    return df.select("delivery_id", "sid", "tags")
