@@ -29,12 +29,13 @@ from tagsmith.functions.text import is_kept_keyword, keyword, request_token_arra
 TOP_K = 3
 
 
-def tokenize_requests(accepted_requests: DataFrame) -> DataFrame:
+def tokenize_requests(accepted_requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """request_id, pos, keyword for every kept keyword occurrence of each
-    accepted request title (repeats kept, pos counted before filtering)."""
+    accepted request title (repeats kept, pos counted before filtering);
+    ``keep`` names request columns to carry along."""
     tokens = accepted_requests.select(
-        "request_id", F.posexplode(request_token_array(F.col("title"))).alias("p", "token"))
-    return (tokens.select("request_id", (F.col("p") + 1).cast("int").alias("pos"),
+        "request_id", *keep, F.posexplode(request_token_array(F.col("title"))).alias("p", "token"))
+    return (tokens.select("request_id", *keep, (F.col("p") + 1).cast("int").alias("pos"),
                           keyword(F.col("token")).alias("keyword"))
             .where(is_kept_keyword(F.col("keyword"))))
 

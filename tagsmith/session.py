@@ -36,7 +36,8 @@ def build_session(master: str | None = None, app_name: str = "tagsmith",
     ``shuffle_partitions`` so one partition stays around 100-200 MB of
     shuffle data at the target scale.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in SQL_SETTINGS.items():
