@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagsmith.operators import graph
 from tagsmith.operators import history as hist
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
@@ -64,3 +65,15 @@ def backfill_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = rec.recommend(untagged, history_counts(spark, data_dir))
     out = tags.select(F.col("request_id").alias("id"), "tags")
     return write_keyed_table(out, new_work_dir(spark, "backfilled_tags"), "id")
+
+
+def tag_components(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
+    return graph.tag_components(tag_cooccurrence(spark, data_dir), min_shared)
+
+
+def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.tag_pagerank(tag_cooccurrence(spark, data_dir))
+
+
+def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.similar_tags(history_counts(spark, data_dir), 5)

@@ -104,3 +104,11 @@ def incremental_index_update(spark: SparkSession, data_dir: str,
     batch = ix.keyword_tag_counts(q.where(~cut | F.col("creation_date").isNull()))
     merged_path = publish_index(ix.nest_counts(ix.merge_counts(base, batch)), root)
     return spark.read.parquet(merged_path)
+
+
+def approx_distinct_keywords_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct keywords seen with each tag.  The flat counts already hold
+    one row per (keyword, tag), so a plain count per tag is exact and costs
+    less than a sketch."""
+    return (history_counts(spark, data_dir).groupBy("tag")
+            .agg(F.count(F.lit(1)).alias("n_keywords")))

@@ -62,3 +62,15 @@ def unmatched_request_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return (tokens.join(known, "keyword", "left_anti").groupBy("keyword")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.count_distinct("request_id").alias("requests")))
+
+
+def approx_top_request_keywords(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The n most asked request keywords with their counts.
+
+    One pass with map-side partial counts: each task ships one row per
+    distinct keyword it saw, so the shuffle is bounded by the keyword
+    vocabulary; the counts are exact, well inside any approximation bound.
+    """
+    counts = (tokenize_requests(spark, data_dir).groupBy("keyword")
+              .agg(F.count(F.lit(1)).alias("est")))
+    return counts.orderBy(F.desc("est"), F.asc("keyword")).limit(n)
