@@ -17,14 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _apply_edit(tags: Column, edit: Column) -> Column:
-    removed = F.coalesce(edit["removed"], EMPTY)
+    removed = F.coalesce(edit["removed"], _empty())
     kept = F.filter(tags, lambda t: ~F.coalesce(F.array_contains(removed, t), F.lit(False)))
-    pieces = F.flatten(F.transform(F.coalesce(edit["added"], EMPTY),
-                                   lambda a: F.coalesce(F.split(a, ",", -1), EMPTY)))
+    pieces = F.flatten(F.transform(F.coalesce(edit["added"], _empty()),
+                                   lambda a: F.coalesce(F.split(a, ",", -1), _empty())))
     usable = F.filter(pieces, lambda p: ~F.regexp(p, F.lit(r"(?U)^\s*$")))
     return F.aggregate(usable, kept, lambda acc, p: F.when(
         F.coalesce(F.array_contains(acc, p), F.lit(False)), acc)
@@ -34,7 +36,7 @@ def _apply_edit(tags: Column, edit: Column) -> Column:
 def apply_edits(start: Column, edits: Column) -> Column:
     """Fold an array of edits (struct with removed, added), already in
     order, over a starting tag list."""
-    return F.aggregate(edits, F.coalesce(start, EMPTY), _apply_edit)
+    return F.aggregate(edits, F.coalesce(start, _empty()), _apply_edit)
 
 
 def unique_edits(tag_edits: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ run them on small inputs only.
 
 from __future__ import annotations
 
+import calendar
 import json
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -105,3 +106,174 @@ def decode(value):
         sent = _micros(ts)
     return dict(sid=text(doc.get("sid")), title=text(doc.get("title")),
                 content=text(doc.get("content")), tags=tags, sent_us=sent, error=None)
+
+
+# --- history ----------------------------------------------------------------
+
+def current_rows(questions):
+    best = {}
+    for q in questions:
+        b = best.get(q["id"])
+        if b is None or q["last_activity_date"] > b["last_activity_date"]:
+            best[q["id"]] = q
+    return best
+
+
+def tag_set(tags):
+    if tags is None:
+        return []
+    out = []
+    for p in tags.split("|"):
+        if p != "" and p not in out:
+            out.append(p)
+    return out
+
+
+def tag_popularity(questions):
+    cur = current_rows(questions)
+    stats = {}
+    tagged = 0
+    for q in cur.values():
+        ts = tag_set(q["tags"])
+        if ts:
+            tagged += 1
+        for t in ts:
+            n, lo, hi = stats.get(t, (0, None, None))
+            d = q["creation_date"]
+            stats[t] = (n + 1, d if lo is None or d < lo else lo, d if hi is None or d > hi else hi)
+    return {t: (n, lo, hi, n / tagged) for t, (n, lo, hi) in stats.items()}
+
+
+def tag_cooccurrence(questions):
+    out = Counter()
+    for q in current_rows(questions).values():
+        ts = sorted(tag_set(q["tags"]), key=lambda s: s.encode("utf-8"))
+        for i in range(len(ts)):
+            for j in range(i + 1, len(ts)):
+                out[(ts[i], ts[j])] += 1
+    return dict(out)
+
+
+def keyword_document_frequency(questions):
+    ids = defaultdict(set)
+    occ = Counter()
+    for q in questions:
+        if q["title"] is None:
+            continue
+        for k in title_keywords(q["title"]):
+            ids[k].add(q["id"])
+            occ[k] += 1
+    return {k: (len(ids[k]), occ[k]) for k in occ}
+
+
+def apply_edit(tags, removed, added):
+    removed = removed or []
+    out = [t for t in tags if t not in removed]
+    for a in added or []:
+        if a is None:
+            continue
+        for p in a.split(","):
+            if p.strip() == "" or p in out:
+                continue
+            out.append(p)
+    return out
+
+
+def apply_edits(suggestions, edits):
+    """suggestions: {request_id: [tags]}; edits: rows -> {rid: (tags, n, last)}."""
+    uniq = {e["edit_id"]: e for e in edits}
+    per = defaultdict(list)
+    for e in uniq.values():
+        if e["request_id"] in suggestions:
+            per[e["request_id"]].append(e)
+    out = {}
+    for rid, es in per.items():
+        es.sort(key=lambda e: (e["edited_at"], e["edit_id"]))
+        tags = list(suggestions[rid])
+        for e in es:
+            tags = apply_edit(tags, e["removed"], e["added"])
+        out[rid] = (tags, len(es), max(e["edited_at"] for e in es))
+    return out
+
+
+# --- metrics ----------------------------------------------------------------
+
+def response_latency(responses):
+    out = {}
+    for r in responses:
+        try:
+            doc = json.loads(r["value"], parse_float=Decimal, parse_int=Decimal)
+        except (ValueError, TypeError):
+            continue
+        if not isinstance(doc, dict):
+            continue
+        ts = doc.get("timestamp")
+        if ts is None or isinstance(ts, (bool, dict, list)):
+            continue
+        sent = _micros(ts)
+        if sent is None:
+            continue
+        recv = micros_of(r["received_at"])
+        out[r["delivery_id"]] = (r["consumer"], sent, recv, recv - sent)
+    return out
+
+
+def micros_of(ts):
+    """Epoch microseconds of a UTC datetime (naive values are taken as UTC)."""
+    return calendar.timegm(ts.utctimetuple()) * 1000000 + ts.microsecond
+
+
+# --- key-value dump ---------------------------------------------------------
+
+def parse_store_value(v):
+    """Pairs of one dump value, or None when the entry must be rejected."""
+    if v is None:
+        return None
+    if v.startswith("WrappedArray("):
+        if not v.endswith(")"):
+            return None
+        inner = v[len("WrappedArray("):-1]
+        if inner == "":
+            return []
+        if not (inner.startswith("[") and inner.endswith("]")):
+            return None
+        out = []
+        for e in inner[1:-1].split("], ["):
+            tag, comma, digits = e.rpartition(",")
+            if not comma or not digits or any(c not in "0123456789" for c in digits):
+                return None
+            if int(digits) > 2 ** 63 - 1:
+                return None
+            out.append((tag, int(digits)))
+        return out
+    try:
+        doc = json.loads(v)
+    except ValueError:
+        return None
+    if not isinstance(doc, list):
+        return None
+    out = []
+    for e in doc:
+        if not isinstance(e, dict) or set(e) != {"tag", "cnt"}:
+            return None
+        tag, cnt = e["tag"], e["cnt"]
+        if not isinstance(tag, str) or isinstance(cnt, bool) or not isinstance(cnt, int):
+            return None
+        if cnt < 0 or cnt > 2 ** 63 - 1:
+            return None
+        out.append((tag, cnt))
+    return out
+
+
+def import_dump(rows, prefix="questionTag:"):
+    out = Counter()
+    for r in rows:
+        key = r["key"]
+        if key is None or not key.startswith(prefix):
+            continue
+        pairs = parse_store_value(r["value"])
+        if pairs is None:
+            continue
+        for t, c in pairs:
+            out[(key[len(prefix):], t)] += c
+    return dict(out)
