@@ -20,10 +20,13 @@ MALFORMED = "malformed"
 MISSING_TITLE = "missing_title"
 
 
-def parse_json_once_unwrapped(value: Column) -> Column:
-    """Parse JSON text; when the document is a JSON string, parse its content
-    instead (exactly once, never recursively)."""
-    outer = F.try_parse_json(value)
+def unwrap_json_string(outer: Column) -> Column:
+    """Given a parsed document, parse the content of a JSON string document
+    (exactly once, never recursively); other documents pass through.
+
+    ``outer`` should be a column already computed (``try_parse_json``) so the
+    text is parsed once per row.
+    """
     return (F.when(F.schema_of_variant(outer) == F.lit("STRING"),
                    F.try_parse_json(F.try_variant_get(outer, "$", "string")))
             .otherwise(outer))
@@ -65,40 +68,45 @@ def exact_epoch_micros(seconds_text: Column) -> Column:
     return (seconds * F.lit(1000000)).try_cast("bigint")
 
 
-def decoded_request(value: Column) -> Column:
-    """Decode one request record into a struct of message fields and an error.
+def request_error(doc: Column) -> Column:
+    """Why a parsed request document is rejected, or null when it is valid.
 
-    error is 'malformed' when the text is not a JSON object (after unwrapping
-    a JSON string once) or a field has the wrong JSON type, 'missing_title'
-    when title is absent or null, else null.  Rejected records carry null
-    message fields.  ``obj_id`` and ``obj_sent_us`` are the replayed question
-    id and send time of any record that is a JSON object, valid or not.
+    'malformed' when it is not a JSON object (after unwrapping a JSON string
+    once) or a field has the wrong JSON type; 'missing_title' when title is
+    absent or null.  ``doc`` is the value parsed with ``try_parse_json`` and
+    passed through ``unwrap_json_string`` in an earlier projection, so all
+    lookups share one parse.
     """
-    doc = parse_json_once_unwrapped(value)
-    is_object = is_json_object(doc)
-    well_typed = is_object
+    well_typed = is_json_object(doc)
     for name in TEXT_FIELDS + ("timestamp",):
         well_typed = well_typed & _is_scalar_or_absent(field_kind(doc, name))
     well_typed = well_typed & _is_string_array_or_null(field_kind(doc, "tags"))
-    title = field_text(doc, "title")
-    error = (F.when(~well_typed, F.lit(MALFORMED))
-             .when(title.isNull(), F.lit(MISSING_TITLE)))
+    return (F.when(~well_typed, F.lit(MALFORMED))
+            .when(field_text(doc, "title").isNull(), F.lit(MISSING_TITLE)))
+
+
+def request_fields(doc: Column, error: Column) -> list[Column]:
+    """Message fields of a parsed request; null for rejected records.
+
+    ``obj_id`` and ``obj_sent_us`` are the replayed question id and send time
+    of any record that is a JSON object, valid or not.
+    """
     ok = error.isNull()
+    is_object = is_json_object(doc)
 
     def keep(col: Column) -> Column:
         return F.when(ok, col)
 
-    return F.struct(
+    return [
         keep(field_text(doc, "sid")).alias("sid"),
-        keep(title).alias("title"),
+        keep(field_text(doc, "title")).alias("title"),
         keep(field_text(doc, "content")).alias("content"),
         keep(F.try_variant_get(doc, "$.tags", "array<string>")).alias("tags"),
         keep(field(doc, "timestamp")).alias("timestamp"),
         keep(exact_epoch_micros(field_text(doc, "timestamp"))).alias("sent_us"),
         F.when(is_object, F.try_variant_get(doc, "$.id", "bigint")).alias("obj_id"),
         F.when(is_object, exact_epoch_micros(field_text(doc, "timestamp"))).alias("obj_sent_us"),
-        error.alias("error"),
-    )
+    ]
 
 
 def encoded_response(sid: Column, title: Column, content: Column, timestamp: Column,

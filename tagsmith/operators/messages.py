@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsmith.functions.messages import (
-    decoded_request,
+    request_error,
+    request_fields,
+    unwrap_json_string,
     encoded_response,
     exact_epoch_micros,
     field_text,
@@ -31,14 +33,12 @@ def decode_messages(requests: DataFrame) -> DataFrame:
     responses can echo it unchanged), and msg_id and msg_sent_us, the
     replayed question id and send time of any record that is a JSON object.
     """
-    d = requests.select("request_id", "broker_ts", "key", "value",
-                        decoded_request(F.col("value")).alias("m"))
-    return d.select("request_id", "broker_ts", "key", "value",
-                    F.col("m.sid").alias("sid"), F.col("m.title").alias("title"),
-                    F.col("m.content").alias("content"), F.col("m.tags").alias("tags"),
-                    F.col("m.sent_us").alias("sent_us"), F.col("m.timestamp").alias("timestamp"),
-                    F.col("m.obj_id").alias("msg_id"), F.col("m.obj_sent_us").alias("msg_sent_us"),
-                    F.col("m.error").alias("error"))
+    envelope = [c for c in ("request_id", "broker_ts", "key", "value") if c in requests.columns]
+    parsed = (requests.select(*envelope, F.try_parse_json(F.col("value")).alias("outer"))
+              .select(*envelope, unwrap_json_string(F.col("outer")).alias("doc")))
+    checked = parsed.select(*envelope, "doc", request_error(F.col("doc")).alias("error"))
+    return (checked.select(*envelope, *request_fields(F.col("doc"), F.col("error")), "error")
+            .withColumnRenamed("obj_id", "msg_id").withColumnRenamed("obj_sent_us", "msg_sent_us"))
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
