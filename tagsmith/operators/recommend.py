@@ -3,20 +3,24 @@
 score(request, tag) = sum over the request's keyword occurrences of cnt(keyword, tag)
 tags(request)       = the k best tags by score (ties: smaller tag), in tag order
 
-Plan shape, for a table (or micro-batch) of requests:
-
-1. tokens: a narrow posexplode of each title (no shuffle);
-2. lookup: equi-join tokens to the flat counts on keyword.  Spark picks a
-   broadcast of the token side when a micro-batch is small and a sort-merge
-   join otherwise; adaptive skew-join splitting divides the partitions of
-   hot keywords (the empty token, common words) instead of sending them to
-   one task;
-3. the matches are hash-partitioned once by request_id; the score aggregate,
-   the ranking window (planned with a WindowGroupLimit) and the final
-   collect all reuse that partitioning, so after the join there is one
-   shuffle, not three;
-4. requests without any match get an empty array by a union with the request
-   ids before the final aggregate, which avoids a second join.
+The matches of a request with its keywords' index entries are the bulk of
+the work: a request holding a common word meets most tags.  Two plans,
+chosen by the index's row count (a proven bound, read from the snapshot's
+metadata):
+
+* **Index within the broadcast bound**: the requests (one small row each)
+  are hash-partitioned by request_id, the index is broadcast, and every
+  request's tokens, matches, score aggregate, top-k window and collected
+  list stay in the task that holds the request.  The only shuffle moves the
+  request rows; the matches never cross the network.
+* **Larger index**: tokens and index are joined on keyword by a sort-merge
+  join, with adaptive skew-join splitting of hot keywords (the empty token,
+  common words); the matches are hash-partitioned once by request_id and
+  the score aggregate, the ranking window (a WindowGroupLimit) and the
+  collect reuse that partitioning.
+
+Requests without any match get an empty array from a join back to the
+request ids, which share the same partitioning.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ from tagsmith.functions.text import is_kept_keyword, keyword, request_token_arra
 
 TOP_K = 3
 
+# Largest index (flat keyword-tag rows) that is broadcast to every task;
+# about 64 bytes a row in memory, so this bound keeps the broadcast near 1 GB.
+BROADCAST_INDEX_MAX_ROWS = 16_000_000
+
 
 def tokenize_requests(accepted_requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """request_id, pos, keyword for every kept keyword occurrence of each
@@ -64,14 +72,45 @@ def top_k_tags(scores: DataFrame, k: int = TOP_K) -> DataFrame:
 def collect_top_tags(top: DataFrame, request_ids: DataFrame) -> DataFrame:
     """request_id and its winning tags in ascending tag order; every id in
     ``request_ids`` gets a row, with an empty array when nothing matched."""
-    empty = request_ids.select("request_id", F.lit(None).cast("string").alias("tag"))
-    return (top.select("request_id", "tag").unionByName(empty)
-            .groupBy("request_id")
-            .agg(F.sort_array(F.collect_list("tag")).alias("tags")))
-
-
-def recommend(accepted_requests: DataFrame, counts: DataFrame, k: int = TOP_K) -> DataFrame:
-    """request_id and tags for every accepted request (title column needed)."""
-    tokens = tokenize_requests(accepted_requests)
-    top = top_k_tags(score_tags(tokens, counts), k)
-    return collect_top_tags(top, accepted_requests.select("request_id"))
+    collected = (top.groupBy("request_id")
+                 .agg(F.sort_array(F.collect_list("tag")).alias("tags")))
+    return (request_ids.join(collected, "request_id", "left")
+            .select("request_id", F.coalesce(F.col("tags"), F.array().cast("array<string>"))
+                    .alias("tags")))
+
+
+def _requests_and_scores(accepted_requests: DataFrame, counts: DataFrame,
+                         index_rows: int | None, broadcast_max_rows: int):
+    reqs = accepted_requests.select("request_id", "title")
+    if index_rows is not None and index_rows <= broadcast_max_rows:
+        # A fixed partition count: the request rows are small, but the work per
+        # request is not, so the partitions must not be coalesced by size.
+        width = int(reqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        reqs = reqs.repartition(width, "request_id")
+        matches = (tokenize_requests(reqs).join(F.broadcast(counts), "keyword")
+                   .select("request_id", "tag", "cnt"))
+        scores = matches.groupBy("request_id", "tag").agg(F.sum("cnt").cast("bigint").alias("score"))
+    else:
+        scores = score_tags(tokenize_requests(reqs), counts)
+    return reqs, scores
+
+
+def request_scores(accepted_requests: DataFrame, counts: DataFrame,
+                   index_rows: int | None = None,
+                   broadcast_max_rows: int = BROADCAST_INDEX_MAX_ROWS) -> DataFrame:
+    """Per (request_id, tag): the summed index count, by whichever plan the
+    index size allows."""
+    return _requests_and_scores(accepted_requests, counts, index_rows, broadcast_max_rows)[1]
+
+
+def recommend(accepted_requests: DataFrame, counts: DataFrame, k: int = TOP_K,
+              index_rows: int | None = None,
+              broadcast_max_rows: int = BROADCAST_INDEX_MAX_ROWS) -> DataFrame:
+    """request_id and tags for every accepted request (title column needed).
+
+    ``index_rows`` is the number of rows of ``counts`` when known; within
+    ``broadcast_max_rows`` the index is broadcast and each request is scored
+    where it lives, otherwise the index is joined by keyword.
+    """
+    reqs, scores = _requests_and_scores(accepted_requests, counts, index_rows, broadcast_max_rows)
+    return collect_top_tags(top_k_tags(scores, k), reqs.select("request_id"))

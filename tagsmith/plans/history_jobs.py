@@ -9,7 +9,7 @@ from tagsmith.operators import graph
 from tagsmith.operators import history as hist
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
-from tagsmith.plans.index_jobs import history_counts
+from tagsmith.plans.index_jobs import history_counts, published_counts
 from tagsmith.session import new_work_dir
 from tagsmith.sources.tables import QUESTIONS
 
@@ -62,7 +62,8 @@ def backfill_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     untagged = (current.where((F.col("tags").isNull() | (F.col("tags") == ""))
                               & F.col("title").isNotNull())
                 .select(F.col("id").alias("request_id"), "title"))
-    tags = rec.recommend(untagged, history_counts(spark, data_dir))
+    counts, rows = published_counts(spark, data_dir)
+    tags = rec.recommend(untagged, counts, index_rows=rows)
     out = tags.select(F.col("request_id").alias("id"), "tags")
     return write_keyed_table(out, new_work_dir(spark, "backfilled_tags"), "id")
 

@@ -29,6 +29,26 @@ def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.keyword_tag_counts(history(spark, data_dir).select("title", "tags"))
 
 
+def published_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Flat counts over the whole history, written once below the checkpoint
+    root and read back, with their row count (from the Parquet footers).
+
+    Writing cuts the lineage, survives lost executors, and gives the
+    recommender a proven size for choosing between its broadcast and
+    shuffle plans.
+    """
+    return publish_counts(history_counts(spark, data_dir), "counts")
+
+
+def publish_counts(counts: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Write flat counts below the checkpoint root; return them read back
+    with their row count."""
+    spark = counts.sparkSession
+    path = snapshots.publish(counts, new_work_dir(spark, purpose), sort_by="keyword")
+    written = spark.read.parquet(path)
+    return written, written.count()
+
+
 def publish_index(index: DataFrame, root: str) -> str:
     """Publish a nested index as a new complete snapshot version."""
     return snapshots.publish(index, root, sort_by="keyword")

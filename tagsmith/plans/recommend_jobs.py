@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagsmith.operators import messages as msg
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
-from tagsmith.plans.index_jobs import history_counts
+from tagsmith.plans.index_jobs import history_counts, published_counts
 from tagsmith.sources.tables import REQUESTS
 
 
@@ -33,7 +33,8 @@ def lookup_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.score_tags(tokenize_requests(spark, data_dir), history_counts(spark, data_dir))
+    counts, rows = published_counts(spark, data_dir)
+    return rec.request_scores(accepted_requests(spark, data_dir), counts, rows)
 
 
 def top_k_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +44,14 @@ def top_k_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship: three tags for every valid request, from the index over
     the whole history."""
-    return rec.recommend(accepted_requests(spark, data_dir).select("request_id", "title"),
-                         history_counts(spark, data_dir))
+    counts, rows = published_counts(spark, data_dir)
+    return rec.recommend(accepted_requests(spark, data_dir), counts, index_rows=rows)
 
 
 def encode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = accepted_requests(spark, data_dir)
-    tags = rec.recommend(acc.select("request_id", "title"), history_counts(spark, data_dir))
+    counts, rows = published_counts(spark, data_dir)
+    tags = rec.recommend(acc, counts, index_rows=rows)
     joined = acc.drop("tags").join(tags, "request_id")
     return msg.encode_responses(joined)
 
