@@ -19,8 +19,10 @@ metadata):
   the score aggregate, the ranking window (a WindowGroupLimit) and the
   collect reuse that partitioning.
 
-Requests without any match get an empty array from a join back to the
-request ids, which share the same partitioning.
+Either way the request rows are hash-partitioned once by request_id with a
+fixed width, and every later step keyed by request_id reuses that
+partitioning.  Requests without any match get an empty array from a join
+back to the request rows, which needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -69,29 +71,35 @@ def top_k_tags(scores: DataFrame, k: int = TOP_K) -> DataFrame:
             .where(F.col("rank") <= k).select("request_id", "rank", "tag", "score"))
 
 
-def collect_top_tags(top: DataFrame, request_ids: DataFrame) -> DataFrame:
-    """request_id and its winning tags in ascending tag order; every id in
-    ``request_ids`` gets a row, with an empty array when nothing matched."""
+def collect_top_tags(top: DataFrame, requests: DataFrame) -> DataFrame:
+    """request_id, the other columns of ``requests`` and the winning tags in
+    ascending tag order; every request gets a row, with an empty array when
+    nothing matched."""
     collected = (top.groupBy("request_id")
-                 .agg(F.sort_array(F.collect_list("tag")).alias("tags")))
-    return (request_ids.join(collected, "request_id", "left")
-            .select("request_id", F.coalesce(F.col("tags"), F.array().cast("array<string>"))
-                    .alias("tags")))
+                 .agg(F.sort_array(F.collect_list("tag")).alias("top")))
+    others = [c for c in requests.columns if c != "request_id"]
+    return (requests.join(collected, "request_id", "left")
+            .select("request_id", *others,
+                    F.coalesce(F.col("top"), F.array().cast("array<string>")).alias("tags")))
 
 
 def _requests_and_scores(accepted_requests: DataFrame, counts: DataFrame,
-                         index_rows: int | None, broadcast_max_rows: int):
-    reqs = accepted_requests.select("request_id", "title")
+                         index_rows: int | None, broadcast_max_rows: int,
+                         keep: tuple[str, ...] = ()):
+    spark = accepted_requests.sparkSession
+    # A fixed partition count: the request rows are small, but the work per
+    # request is not, so the partitions must not be coalesced by size.  The
+    # same width is used for every request_id partitioning below, so the
+    # final join back to the requests needs no further shuffle.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = ["request_id", "title", *[c for c in keep if c not in ("request_id", "title")]]
+    reqs = accepted_requests.select(*columns).repartition(width, "request_id")
+    tokens = tokenize_requests(reqs)
     if index_rows is not None and index_rows <= broadcast_max_rows:
-        # A fixed partition count: the request rows are small, but the work per
-        # request is not, so the partitions must not be coalesced by size.
-        width = int(reqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        reqs = reqs.repartition(width, "request_id")
-        matches = (tokenize_requests(reqs).join(F.broadcast(counts), "keyword")
-                   .select("request_id", "tag", "cnt"))
-        scores = matches.groupBy("request_id", "tag").agg(F.sum("cnt").cast("bigint").alias("score"))
+        matches = tokens.join(F.broadcast(counts), "keyword").select("request_id", "tag", "cnt")
     else:
-        scores = score_tags(tokenize_requests(reqs), counts)
+        matches = lookup_keywords(tokens, counts).repartition(width, "request_id")
+    scores = matches.groupBy("request_id", "tag").agg(F.sum("cnt").cast("bigint").alias("score"))
     return reqs, scores
 
 
@@ -105,12 +113,17 @@ def request_scores(accepted_requests: DataFrame, counts: DataFrame,
 
 def recommend(accepted_requests: DataFrame, counts: DataFrame, k: int = TOP_K,
               index_rows: int | None = None,
-              broadcast_max_rows: int = BROADCAST_INDEX_MAX_ROWS) -> DataFrame:
-    """request_id and tags for every accepted request (title column needed).
+              broadcast_max_rows: int = BROADCAST_INDEX_MAX_ROWS,
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """request_id and tags for every accepted request (title column needed),
+    plus the request columns named in ``keep``.
 
     ``index_rows`` is the number of rows of ``counts`` when known; within
     ``broadcast_max_rows`` the index is broadcast and each request is scored
-    where it lives, otherwise the index is joined by keyword.
+    where it lives, otherwise the index is joined by keyword.  The request
+    rows are read once: tokens and the final join back share one exchange.
     """
-    reqs, scores = _requests_and_scores(accepted_requests, counts, index_rows, broadcast_max_rows)
-    return collect_top_tags(top_k_tags(scores, k), reqs.select("request_id"))
+    reqs, scores = _requests_and_scores(accepted_requests, counts, index_rows,
+                                        broadcast_max_rows, keep)
+    ids = reqs.select("request_id", *[c for c in keep if c != "request_id"])
+    return collect_top_tags(top_k_tags(scores, k), ids)

@@ -49,11 +49,10 @@ def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = accepted_requests(spark, data_dir)
     counts, rows = published_counts(spark, data_dir)
-    tags = rec.recommend(acc, counts, index_rows=rows)
-    joined = acc.drop("tags").join(tags, "request_id")
-    return msg.encode_responses(joined)
+    answered = rec.recommend(accepted_requests(spark, data_dir), counts, index_rows=rows,
+                             keep=("sid", "title", "content", "timestamp"))
+    return msg.encode_responses(answered)
 
 
 def unmatched_request_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
