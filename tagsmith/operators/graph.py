@@ -76,7 +76,7 @@ def _block_top_k(k: int):
     return score
 
 
-def similar_tags(counts: DataFrame, k: int = 5, block_size: int = 1024) -> DataFrame:
+def similar_tags(counts: DataFrame, k: int = 5, block_size: int = 512) -> DataFrame:
     """For each tag, the k tags with the most similar keyword profile
     (cosine > 0; ties by tag), with rank.  The empty tag is left out."""
     prof = counts.where(F.col("tag") != "").select("tag", "keyword", "cnt")
@@ -129,7 +129,7 @@ def tag_components(cooccurrence: DataFrame, min_shared: int = 2,
     return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "size")
 
 
-def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                  max_rounds: int = 300, check_every: int = 5) -> DataFrame:
     """Stationary probability of the weighted tag walk (ranks sum to 1).
 

@@ -9,7 +9,7 @@ from tagsmith.operators import graph
 from tagsmith.operators import history as hist
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
-from tagsmith.plans.index_jobs import history_counts, published_counts
+from tagsmith.plans.index_jobs import published_counts
 from tagsmith.session import new_work_dir
 from tagsmith.sources.tables import QUESTIONS
 
@@ -77,4 +77,5 @@ def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.similar_tags(history_counts(spark, data_dir), 5)
+    counts, _ = published_counts(spark, data_dir)
+    return graph.similar_tags(counts, 5)

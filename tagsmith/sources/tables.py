@@ -46,6 +46,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has task
+    slots, so per-row work before the first shuffle (JSON parsing,
+    tokenising) runs on every core.
+
+    Large inputs already split into many more partitions than slots and
+    pass through untouched; only a few small files or one large row group
+    pay the extra exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one input table with its fixed schema.

@@ -29,6 +29,7 @@ from tagsmith.operators import index as ix
 from tagsmith.operators import messages as msg
 from tagsmith.operators import recommend as rec
 from tagsmith.sources import snapshots
+from tagsmith.sources.tables import spread
 from tagsmith.streaming.sinks import CommittedBatchSink
 
 
@@ -186,7 +187,7 @@ def start_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame],
                    sink: CommittedBatchSink, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Write ``partial(batch)`` of every micro-batch to ``sink``."""
-    return start_batches(stream, lambda df, batch_id: sink.write(partial(df), batch_id),
+    return start_batches(stream, lambda df, batch_id: sink.write(partial(spread(df)), batch_id),
                          checkpoint, trigger)
 
 
