@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagsmith.session import cut_lineage
+
 SIMILAR_SCHEMA = "tag string, other string, similarity double"
 
 
@@ -112,14 +114,14 @@ def tag_components(cooccurrence: DataFrame, min_shared: int = 2,
     neighbours; it stops when no label changes.  Labels are checkpointed
     every round, so lineage stays one round deep.
     """
-    edges = _undirected(cooccurrence.where(F.col("questions") >= min_shared)).checkpoint()
-    labels = (edges.select(F.col("src").alias("tag")).distinct()
-              .withColumn("label", F.col("tag")).checkpoint())
+    edges = cut_lineage(_undirected(cooccurrence.where(F.col("questions") >= min_shared)))
+    labels = cut_lineage(edges.select(F.col("src").alias("tag")).distinct()
+                         .withColumn("label", F.col("tag")))
     for _ in range(max_rounds):
         offered = (edges.join(labels.withColumnRenamed("tag", "src"), "src")
                    .select(F.col("dst").alias("tag"), "label"))
-        new = (offered.unionByName(labels).groupBy("tag").agg(F.min("label").alias("label"))
-               .checkpoint())
+        new = cut_lineage(offered.unionByName(labels).groupBy("tag")
+                          .agg(F.min("label").alias("label")))
         changed = (new.join(labels.withColumnRenamed("label", "old"), "tag")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -130,7 +132,7 @@ def tag_components(cooccurrence: DataFrame, min_shared: int = 2,
 
 
 def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                 max_rounds: int = 300, check_every: int = 5) -> DataFrame:
+                 max_rounds: int = 300, check_every: int = 10) -> DataFrame:
     """Stationary probability of the weighted tag walk (ranks sum to 1).
 
     From a tag the walker follows a link with probability ``damping`` times
@@ -145,11 +147,11 @@ def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e
                                               F.col("tag_a").alias("dst"),
                                               F.col("questions").cast("double").alias("w"))))
     out_weight = links.groupBy("src").agg(F.sum("w").alias("total"))
-    links = (links.join(out_weight, "src")
-             .select("src", "dst", (F.col("w") / F.col("total")).alias("p")).checkpoint())
+    links = cut_lineage(links.join(out_weight, "src")
+                        .select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
     nodes = links.select(F.col("src").alias("tag")).distinct()
     n = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
     jump = (1.0 - damping) / n
     checked = ranks
     for i in range(1, max_rounds + 1):
@@ -158,7 +160,7 @@ def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e
         ranks = flow.select(F.col("dst").alias("tag"),
                             (F.lit(jump) + F.lit(damping) * F.col("inflow")).alias("rank"))
         if i % check_every == 0 or i == max_rounds:
-            ranks = ranks.checkpoint()
+            ranks = cut_lineage(ranks)
             delta = (ranks.join(checked.withColumnRenamed("rank", "old"), "tag")
                      .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
             checked = ranks

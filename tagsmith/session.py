@@ -77,3 +77,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tagsmith/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the checkpoint folder and return the
+    checkpointed DataFrame.
+
+    The rows are persisted first so the checkpoint write reads them instead
+    of computing them a second time; the cached copy is released once the
+    checkpoint exists.  Used by iterative jobs, whose plans would otherwise
+    grow with every round.
+    """
+    kept = df.persist()
+    done = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return done
