@@ -57,6 +57,15 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("request_id", "value", "error")
 
 
+def write_decoded(decoded: DataFrame, path: str) -> None:
+    """Write decoded records split by outcome; rejected rows keep their raw
+    value and reason (the quarantine), accepted rows their message fields."""
+    outcome = F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    (decoded.select(*DECODED_COLUMNS, F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
+                    outcome.alias("outcome"))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(path))
+
+
 def encode_responses(decoded_with_tags: DataFrame) -> DataFrame:
     """Response text per accepted request: its sid, title, content and
     timestamp as received, and its recommended tags replacing any incoming

@@ -9,6 +9,7 @@ from tagsmith.operators import messages as msg
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
 from tagsmith.plans.index_jobs import history_counts, published_counts
+from tagsmith.session import new_work_dir
 from tagsmith.sources.tables import REQUESTS
 
 
@@ -20,8 +21,14 @@ def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.accepted(decoded(spark, data_dir))
 
 
-def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.decode_requests(load(spark, data_dir, REQUESTS))
+def decode_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode every request record in one pass and write the result split
+    by outcome: ``outcome=accepted`` holds the message fields,
+    ``outcome=rejected`` is the quarantine (request_id, raw value, reason).
+    Returns every record's decoded fields, read back."""
+    out = out_dir or new_work_dir(spark, "decoded_requests")
+    msg.write_decoded(decoded(spark, data_dir), out)
+    return spark.read.parquet(out).select(*msg.DECODED_COLUMNS)
 
 
 def tokenize_requests(spark: SparkSession, data_dir: str) -> DataFrame:

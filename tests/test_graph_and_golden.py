@@ -281,3 +281,28 @@ def test_csv_shards_read_by_header_name(spark, tmp_path):
     assert got["1"].body == '<p>line one\nline "two"</p>'
     assert got["1"].tags == "python|list"
     assert got["2"].tags in ("", None)
+
+
+def test_decode_job_writes_quarantine(spark, tmp_path):
+    from tagsmith.operators import messages as m
+    df = spark.createDataFrame([(i, v) for i, (v, *_r) in enumerate(MESSAGES)],
+                               "request_id bigint, value string")
+    out = str(tmp_path / "decoded")
+    m.write_decoded(m.decode_messages(df), out)
+    quarantine = {r.request_id: (r.value, r.error)
+                  for r in spark.read.parquet(f"{out}/outcome=rejected").collect()}
+    assert quarantine == {i: (v, e) for i, (v, e, *_r) in enumerate(MESSAGES) if e is not None}
+    assert spark.read.parquet(f"{out}/outcome=accepted").count() == sum(e is None for _, e, *_r in MESSAGES)
+
+
+def test_question_clusters_separate_obvious_groups(spark):
+    from tagsmith.operators.learn import cluster_questions
+    # Made-up questions in two unrelated groups.
+    rows = [(i, f"java stream collector map {i % 3}", "java|java-stream") for i in range(20)]
+    rows += [(100 + i, f"python list comprehension dict {i % 3}", "python|list") for i in range(20)]
+    cur = spark.createDataFrame(rows, "id bigint, title string, tags string")
+    got = {r.id: r.cluster for r in cluster_questions(cur, k=2).collect()}
+    assert len(got) == 40
+    a = {got[i] for i in range(20)}
+    b = {got[100 + i] for i in range(20)}
+    assert len(a) == 1 and len(b) == 1 and a != b
