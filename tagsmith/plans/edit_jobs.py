@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagsmith.operators import edits as ed
 from tagsmith.plans.common import load
 from tagsmith.plans.recommend_jobs import recommend_tags
-from tagsmith.session import new_work_dir
+from tagsmith.session import cut_lineage
 from tagsmith.sources import snapshots
 from tagsmith.sources.tables import TAG_EDITS
 
-# Edits made before this instant form the first merge batch, the rest the
-# second.
-BATCH_SPLIT = datetime(2019, 6, 14, tzinfo=timezone.utc)
-
 
 def apply_tag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final tags of each edited request: its suggestion with the users'
@@ -31,22 +24,25 @@ def suggestion_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ed.suggestion_acceptance(suggestions, final)
 
 
-def merge_edited_tags(spark: SparkSession, data_dir: str,
-                      batch_split: datetime = BATCH_SPLIT) -> DataFrame:
-    """Upsert edits into a keyed table of final tags in two batches (the
-    second merged twice, as a rerun would) and return the final table.
+def merge_edit_batches(suggestions: DataFrame, batches: list[DataFrame],
+                       table_root: str) -> DataFrame:
+    """Upsert batches of edits, in order, into the keyed table of final tags
+    below ``table_root`` and return the final table.
 
     Every merge publishes the whole table as a new snapshot version, so
     readers keep the previous version during a merge and a failed merge
-    leaves no partial table behind.
+    leaves no partial table behind; merging a batch again changes nothing.
     """
-    suggestions = recommend_tags(spark, data_dir)
-    suggestions = suggestions.checkpoint()
-    edits = load(spark, data_dir, TAG_EDITS)
-    early = F.col("edited_at") < F.lit(batch_split)
-    root = new_work_dir(spark, "edited_tags")
-    table = None
-    for batch in (edits.where(early), edits.where(~early), edits.where(~early)):
+    spark = suggestions.sparkSession
+    latest = snapshots.latest_path(spark, table_root)
+    table = spark.read.parquet(latest) if latest else None
+    for batch in batches:
         merged = ed.merge_edit_batch(table, suggestions, batch)
-        table = spark.read.parquet(snapshots.publish(merged, root, sort_by="request_id"))
+        table = spark.read.parquet(snapshots.publish(merged, table_root, sort_by="request_id"))
     return table.select("request_id", "tags", "last_edited_at")
+
+
+def edit_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommended tags of every accepted request, materialised in the
+    checkpoint folder so repeated merges do not recompute them."""
+    return cut_lineage(recommend_tags(spark, data_dir))

@@ -7,8 +7,6 @@ session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,27 +100,20 @@ def keyword_tag_pmi(spark: SparkSession, data_dir: str, min_count: int = 5) -> D
     return ix.keyword_tag_pmi(history_counts(spark, data_dir), min_count)
 
 
-# Incremental update: questions created before this instant form the base
-# snapshot, the rest arrive as the new batch.
-SPLIT_INSTANT = datetime(2016, 1, 1, tzinfo=timezone.utc)
-
-
-def incremental_index_update(spark: SparkSession, data_dir: str,
-                             split_instant: datetime = SPLIT_INSTANT) -> DataFrame:
-    """Publish a base snapshot from the older questions, then merge the newer
-    questions into it as a new version; returns the merged snapshot.
+def incremental_index_update(base_snapshot: str, new_questions: DataFrame,
+                             snapshot_root: str) -> DataFrame:
+    """Merge the counts of newly arrived questions into an existing index
+    snapshot and publish the result as a new version below
+    ``snapshot_root``; returns the merged snapshot.
 
     The base version is never modified.  A rerun after a failed merge reads
-    the same base version and writes a new version, so the batch cannot be
-    counted twice.
+    the same base version and writes another new version, so the batch
+    cannot be counted twice; an empty batch reproduces the base.
     """
-    q = history(spark, data_dir).select("title", "tags", "creation_date")
-    cut = F.col("creation_date") < F.lit(split_instant)
-    root = new_work_dir(spark, "index")
-    base_path = publish_index(ix.build_index(q.where(cut)), root)
-    base = ix.flatten_index(spark.read.parquet(base_path))
-    batch = ix.keyword_tag_counts(q.where(~cut | F.col("creation_date").isNull()))
-    merged_path = publish_index(ix.nest_counts(ix.merge_counts(base, batch)), root)
+    spark = new_questions.sparkSession
+    base = ix.flatten_index(spark.read.parquet(base_snapshot))
+    batch = ix.keyword_tag_counts(new_questions.select("title", "tags"))
+    merged_path = publish_index(ix.nest_counts(ix.merge_counts(base, batch)), snapshot_root)
     return spark.read.parquet(merged_path)
 
 
