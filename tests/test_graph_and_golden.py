@@ -99,6 +99,7 @@ def test_similar_tags_single_and_many_blocks(spark, tables, block_size):
 
 # --- golden cases on hand-built rows ---------------------------------------
 
+# A tiny question history made up for the test.
 HISTORY = [(1, "How to sort a list in Python", "python|list|sorting"),
            (2, "Python list of list", "python|list"),
            (3, "Sort map using Java", "java|sorting"),
