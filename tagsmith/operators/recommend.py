@@ -88,10 +88,12 @@ def _requests_and_scores(accepted_requests: DataFrame, counts: DataFrame,
                          keep: tuple[str, ...] = ()):
     spark = accepted_requests.sparkSession
     # A fixed partition count: the request rows are small, but the work per
-    # request is not, so the partitions must not be coalesced by size.  The
-    # same width is used for every request_id partitioning below, so the
-    # final join back to the requests needs no further shuffle.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # request is not, so the partitions must not be coalesced by size, and
+    # there are several per task slot so uneven requests even out.  The same
+    # width is used for every request_id partitioning below, so the final
+    # join back to the requests needs no further shuffle.
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                4 * spark.sparkContext.defaultParallelism)
     columns = ["request_id", "title", *[c for c in keep if c not in ("request_id", "title")]]
     reqs = accepted_requests.select(*columns).repartition(width, "request_id")
     tokens = tokenize_requests(reqs)
