@@ -10,24 +10,22 @@ metadata):
 
 * **Index within the broadcast bound**: the requests (one small row each)
   are hash-partitioned by request_id, the index is broadcast, and every
-  request's tokens, matches, score aggregate, top-k window and collected
-  list stay in the task that holds the request.  The only shuffle moves the
+  request's keywords, matches (a left outer join, so a request without any
+  match keeps one empty row), score aggregate, top-k window (a
+  WindowGroupLimit) and collected list stay in the task that holds the
+  request.  The requests are read once and the only shuffle moves the
   request rows; the matches never cross the network.
-* **Larger index**: tokens and index are joined on keyword by a sort-merge
-  join, with adaptive skew-join splitting of hot keywords (the empty token,
-  common words); the matches are hash-partitioned once by request_id and
-  the score aggregate, the ranking window (a WindowGroupLimit) and the
-  collect reuse that partitioning.
-
-Either way the request rows are hash-partitioned once by request_id with a
-fixed width, and every later step keyed by request_id reuses that
-partitioning.  Requests without any match get an empty array from a join
-back to the request rows, which needs no further shuffle.
+* **Larger index**: keywords and index are joined on keyword by a
+  sort-merge join, with adaptive skew-join splitting of hot keywords (the
+  empty token, common words); the matches are hash-partitioned once by
+  request_id, which the score aggregate and the ranking window reuse, and
+  the ids of all requests are added by a union before the final collect so
+  that requests without a match get an empty array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.functions.text import is_kept_keyword, keyword, request_token_array
@@ -50,67 +48,66 @@ def tokenize_requests(accepted_requests: DataFrame, keep: tuple[str, ...] = ())
             .where(is_kept_keyword(F.col("keyword"))))
 
 
+def request_keywords(title: Column) -> Column:
+    """The kept keywords of a request title, repeats kept, as an array."""
+    return F.filter(F.transform(request_token_array(title), keyword), is_kept_keyword)
+
+
 def lookup_keywords(tokens: DataFrame, counts: DataFrame) -> DataFrame:
     """Each keyword occurrence matched to every (tag, cnt) of its index entry."""
     return (tokens.join(counts, "keyword")
             .select("request_id", "pos", "keyword", "tag", "cnt"))
 
 
-def score_tags(tokens: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per (request_id, tag): the summed count over the request's keywords."""
-    matches = lookup_keywords(tokens, counts).repartition("request_id")
-    return (matches.groupBy("request_id", "tag")
-            .agg(F.sum("cnt").cast("bigint").alias("score")))
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    # Null scores (the empty row of a request without matches) sort last.
+    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("tag"))
+    return (scores.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k))
 
 
 def top_k_tags(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k best tags of each request: score descending, then tag
     ascending; exactly min(k, tags) rows even when more tie at the cut."""
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("tag"))
-    return (scores.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k).select("request_id", "rank", "tag", "score"))
+    return (_ranked(scores.where(F.col("tag").isNotNull()), k)
+            .select("request_id", "rank", "tag", "score"))
 
 
-def collect_top_tags(top: DataFrame, requests: DataFrame) -> DataFrame:
-    """request_id, the other columns of ``requests`` and the winning tags in
-    ascending tag order; every request gets a row, with an empty array when
-    nothing matched."""
-    collected = (top.groupBy("request_id")
-                 .agg(F.sort_array(F.collect_list("tag")).alias("top")))
-    others = [c for c in requests.columns if c != "request_id"]
-    return (requests.join(collected, "request_id", "left")
-            .select("request_id", *others,
-                    F.coalesce(F.col("top"), F.array().cast("array<string>")).alias("tags")))
-
-
-def _requests_and_scores(accepted_requests: DataFrame, counts: DataFrame,
-                         index_rows: int | None, broadcast_max_rows: int,
-                         keep: tuple[str, ...] = ()):
-    spark = accepted_requests.sparkSession
-    # A fixed partition count: the request rows are small, but the work per
-    # request is not, so the partitions must not be coalesced by size, and
-    # there are several per task slot so uneven requests even out.  The same
-    # width is used for every request_id partitioning below, so the final
-    # join back to the requests needs no further shuffle.
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                4 * spark.sparkContext.defaultParallelism)
-    columns = ["request_id", "title", *[c for c in keep if c not in ("request_id", "title")]]
-    reqs = accepted_requests.select(*columns).repartition(width, "request_id")
-    tokens = tokenize_requests(reqs)
-    if index_rows is not None and index_rows <= broadcast_max_rows:
-        matches = tokens.join(F.broadcast(counts), "keyword").select("request_id", "tag", "cnt")
-    else:
-        matches = lookup_keywords(tokens, counts).repartition(width, "request_id")
-    scores = matches.groupBy("request_id", "tag").agg(F.sum("cnt").cast("bigint").alias("score"))
-    return reqs, scores
+def _width(spark) -> int:
+    # A fixed partition count for request_id partitionings: the request rows
+    # are small but the work per request is not, so the partitions must not
+    # be coalesced by size, and there are several per task slot so uneven
+    # requests even out.  Every request_id partitioning uses the same width,
+    # so joins between them need no further shuffle.
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               4 * spark.sparkContext.defaultParallelism)
+
+
+def _fits_broadcast(index_rows: int | None, broadcast_max_rows: int) -> bool:
+    return index_rows is not None and index_rows <= broadcast_max_rows
 
 
 def request_scores(accepted_requests: DataFrame, counts: DataFrame,
                    index_rows: int | None = None,
                    broadcast_max_rows: int = BROADCAST_INDEX_MAX_ROWS) -> DataFrame:
-    """Per (request_id, tag): the summed index count, by whichever plan the
-    index size allows."""
-    return _requests_and_scores(accepted_requests, counts, index_rows, broadcast_max_rows)[1]
+    """Per (request_id, tag): the summed index count over the request's
+    keyword occurrences, by whichever plan the index size allows.
+
+    In the broadcast plan every request also keeps one row with a null tag
+    when none of its keywords matched (or it has none), so later steps see
+    every request without reading the requests again.
+    """
+    width = _width(accepted_requests.sparkSession)
+    reqs = accepted_requests.select("request_id", "title").repartition(width, "request_id")
+    if _fits_broadcast(index_rows, broadcast_max_rows):
+        keywords = reqs.select("request_id",
+                               F.explode_outer(request_keywords(F.col("title"))).alias("keyword"))
+        matches = keywords.join(F.broadcast(counts), "keyword", "left")
+    else:
+        keywords = reqs.select("request_id", F.explode(request_keywords(F.col("title"))).alias("keyword"))
+        matches = keywords.join(counts, "keyword").repartition(width, "request_id")
+    return (matches.groupBy("request_id", "tag")
+            .agg(F.sum("cnt").cast("bigint").alias("score")))
 
 
 def recommend(accepted_requests: DataFrame, counts: DataFrame, k: int = TOP_K,
@@ -121,11 +118,23 @@ def recommend(accepted_requests: DataFrame, counts: DataFrame, k: int = TOP_K,
     plus the request columns named in ``keep``.
 
     ``index_rows`` is the number of rows of ``counts`` when known; within
-    ``broadcast_max_rows`` the index is broadcast and each request is scored
-    where it lives, otherwise the index is joined by keyword.  The request
-    rows are read once: tokens and the final join back share one exchange.
+    ``broadcast_max_rows`` the index is broadcast and each request is
+    scored, ranked and collected in the task that holds it, reading the
+    requests once.  Beyond it the index is joined by keyword and requests
+    without any match are added back by a union of their ids.
     """
-    reqs, scores = _requests_and_scores(accepted_requests, counts, index_rows,
-                                        broadcast_max_rows, keep)
-    ids = reqs.select("request_id", *[c for c in keep if c != "request_id"])
-    return collect_top_tags(top_k_tags(scores, k), ids)
+    scores = request_scores(accepted_requests, counts, index_rows, broadcast_max_rows)
+    # The empty row of a request without matches survives the ranking (it
+    # sorts last) and collect_list skips its null tag.
+    top = _ranked(scores, k).select("request_id", "tag")
+    if not _fits_broadcast(index_rows, broadcast_max_rows):
+        ids = accepted_requests.select("request_id", F.lit(None).cast("string").alias("tag"))
+        top = top.unionByName(ids)
+    collected = (top.groupBy("request_id")
+                 .agg(F.sort_array(F.collect_list("tag")).alias("tags")))
+    others = [c for c in keep if c != "request_id"]
+    if not others:
+        return collected
+    width = _width(accepted_requests.sparkSession)
+    payload = accepted_requests.select("request_id", *others).repartition(width, "request_id")
+    return payload.join(collected, "request_id").select("request_id", *others, "tags")

@@ -41,7 +41,8 @@ def lookup_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, rows = published_counts(spark, data_dir)
-    return rec.request_scores(accepted_requests(spark, data_dir), counts, rows)
+    scores = rec.request_scores(accepted_requests(spark, data_dir), counts, rows)
+    return scores.where(F.col("tag").isNotNull())
 
 
 def top_k_tags(spark: SparkSession, data_dir: str) -> DataFrame:
