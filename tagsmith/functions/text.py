@@ -42,8 +42,3 @@ def keyword(token: Column) -> Column:
 def is_kept_keyword(kw: Column) -> Column:
     """True when a lower-cased token is not a stop word."""
     return ~kw.isin(*STOP_WORDS)
-
-
-def stop_words_sql() -> str:
-    """The stop list as a SQL IN-list body, for SQL text that needs it."""
-    return ", ".join("'" + w + "'" for w in STOP_WORDS)

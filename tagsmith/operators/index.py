@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from tagsmith.functions.tags import split_tags
 from tagsmith.functions.text import is_kept_keyword, keyword, split_on_spaces
 
-INDEX_SCHEMA = "keyword string, tag_counts array<struct<tag:string,cnt:bigint>>"
-COUNTS_SCHEMA = "keyword string, tag string, cnt bigint"
-
-
 def explode_tags(questions: DataFrame) -> DataFrame:
     """One row per '|'-separated tag piece of each history row, as-is.
 
