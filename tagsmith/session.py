@@ -61,16 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, snapshots and written tables live below it, so a
-    lost executor or a restarted job finds them again.  The setting is read
-    from the session and never invented here.
+    lost executor or a restarted job finds them again.  When the session
+    names none, a ``checkpoints`` folder below the session's warehouse
+    location (the shared table store of a cluster) is set and used.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or call sparkContext.setCheckpointDir) before running this job")
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{warehouse}/checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
