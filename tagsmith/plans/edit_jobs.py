@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagsmith.operators import edits as ed
+from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
-from tagsmith.plans.recommend_jobs import recommend_tags
+from tagsmith.plans.index_jobs import published_counts
+from tagsmith.plans.recommend_jobs import accepted_requests, recommend_tags
 from tagsmith.session import cut_lineage
 from tagsmith.sources import snapshots
 from tagsmith.sources.tables import TAG_EDITS
@@ -46,3 +49,21 @@ def edit_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended tags of every accepted request, materialised in the
     checkpoint folder so repeated merges do not recompute them."""
     return cut_lineage(recommend_tags(spark, data_dir))
+
+
+def tag_acceptance_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users keep the suggested tag at each rank (1 = best score)
+    on the requests they edited, to tune how many tags to suggest.
+
+    Columns: rank, suggested (suggestions at that rank on edited requests),
+    kept (still in the final tags), kept_share.
+    """
+    counts, rows = published_counts(spark, data_dir)
+    top = rec.top_k_tags(rec.request_scores(accepted_requests(spark, data_dir), counts, rows))
+    final = ed.apply_tag_edits(recommend_tags(spark, data_dir), load(spark, data_dir, TAG_EDITS))
+    judged = top.join(final.select("request_id", F.col("tags").alias("final")), "request_id")
+    kept = F.array_contains(F.col("final"), F.col("tag"))
+    return (judged.groupBy("rank")
+            .agg(F.count(F.lit(1)).alias("suggested"), F.count(F.when(kept, 1)).alias("kept"))
+            .select("rank", "suggested", "kept",
+                    (F.col("kept") / F.col("suggested")).alias("kept_share")))

@@ -83,3 +83,18 @@ def approx_top_request_keywords(spark: SparkSession, data_dir: str, n: int = 20)
     counts = (tokenize_requests(spark, data_dir).groupBy("keyword")
               .agg(F.count(F.lit(1)).alias("est")))
     return counts.orderBy(F.desc("est"), F.asc("keyword")).limit(n)
+
+
+def keyword_coverage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival on the request topic: request keyword
+    occurrences, how many the index knows, and the share, to see when the
+    index goes stale.  The known keywords are a distinct set joined by
+    keyword, so the check is one shuffle whatever the vocabulary size."""
+    acc = accepted_requests(spark, data_dir).select("request_id", "broker_ts", "title")
+    tokens = rec.tokenize_requests(acc, keep=("broker_ts",))
+    known = history_counts(spark, data_dir).select("keyword").distinct().withColumn("known", F.lit(1))
+    hour = F.window("broker_ts", "1 hour").start.alias("window_start")
+    return (tokens.join(known, "keyword", "left").groupBy(hour)
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.count("known").alias("known"))
+            .select("window_start", "occurrences", "known",
+                    (F.col("known") / F.col("occurrences")).alias("coverage")))
