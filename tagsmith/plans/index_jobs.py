@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators import index as ix
 from tagsmith.plans.common import load
-from tagsmith.session import new_work_dir
+from tagsmith.session import checkpoint_root, new_work_dir
 from tagsmith.sources import snapshots
-from tagsmith.sources.tables import QUESTIONS
+from tagsmith.sources.tables import QUESTIONS, table_path
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,24 @@ def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Flat counts over the whole history, written once below the checkpoint
-    root and read back, with their row count (from the Parquet footers).
-
-    Writing cuts the lineage, survives lost executors, and gives the
-    recommender a proven size for choosing between its broadcast and
-    shuffle plans.
+    """Flat counts over the whole history as a written snapshot, with their
+    row count (from the Parquet footers).
+
+    The snapshot lives below the checkpoint root under a digest of the
+    history's files, so every job serving recommendations from the same
+    history reads one materialised index instead of rebuilding it, and a
+    changed history gets a fresh build.  Writing also cuts the lineage,
+    survives lost executors, and gives the recommender a proven size for
+    choosing between its broadcast and shuffle plans.
     """
-    return publish_counts(history_counts(spark, data_dir), "counts")
+    history_path = table_path(data_dir, QUESTIONS)
+    root = (f"{checkpoint_root(spark)}/tagsmith/history_counts/"
+            f"{snapshots.input_fingerprint(spark, history_path)}")
+    existing = snapshots.latest_path(spark, root)
+    if existing is None:
+        existing = snapshots.publish(history_counts(spark, data_dir), root, sort_by="keyword")
+    counts = spark.read.parquet(existing)
+    return counts, counts.count()
 
 
 def publish_counts(counts: DataFrame, purpose: str) -> tuple[DataFrame, int]:

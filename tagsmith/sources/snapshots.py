@@ -11,6 +11,7 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,3 +81,17 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete snapshot below {root}")
     return spark.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the data below ``path``: its total size, file and
+    folder counts and modification time, read from file-system metadata in
+    two calls whatever the number of files.  A derived snapshot stored
+    under this digest is reused while the input is unchanged and rebuilt as
+    soon as files are added, removed or replaced."""
+    fs, hpath = _fs_and_path(spark, path)
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    key = (f"{path}|{summary.getLength()}|{summary.getFileCount()}|"
+           f"{summary.getDirectoryCount()}|{status.getModificationTime()}")
+    return hashlib.sha1(key.encode("utf-8")).hexdigest()[:20]
