@@ -48,6 +48,19 @@ def published_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int
     return counts, counts.count()
 
 
+def published_index_root(spark: SparkSession, data_dir: str) -> str:
+    """Root of the nested index snapshots built from the history in
+    ``data_dir``, keyed by a digest of the history's files; the first call
+    for an unchanged history builds and publishes one version, later calls
+    reuse it, and a rebuild publishes a newer version beside it."""
+    history_path = table_path(data_dir, QUESTIONS)
+    root = (f"{checkpoint_root(spark)}/tagsmith/history_index/"
+            f"{snapshots.input_fingerprint(spark, history_path)}")
+    if snapshots.latest_path(spark, root) is None:
+        publish_index(ix.build_index(history(spark, data_dir).select("title", "tags")), root)
+    return root
+
+
 def publish_counts(counts: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Write flat counts below the checkpoint root; return them read back
     with their row count."""
