@@ -147,11 +147,15 @@ def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e
                                               F.col("tag_a").alias("dst"),
                                               F.col("questions").cast("double").alias("w"))))
     out_weight = links.groupBy("src").agg(F.sum("w").alias("total"))
+    # Links and ranks are hash-partitioned alike on the tag, so each round's
+    # join needs no shuffle; only the inflow aggregate moves data.
+    width = int(cooccurrence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = cut_lineage(links.join(out_weight, "src")
-                        .select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
+                        .select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
+                        .repartition(width, "src"))
     nodes = links.select(F.col("src").alias("tag")).distinct()
     n = nodes.count()
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)).repartition(width, "tag"))
     jump = (1.0 - damping) / n
     checked = ranks
     for i in range(1, max_rounds + 1):
