@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagsmith.operators import messages as msg
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
-from tagsmith.plans.index_jobs import history_counts, published_counts
+from tagsmith.plans.index_jobs import published_counts
 from tagsmith.session import new_work_dir
 from tagsmith.sources.tables import REQUESTS
 
@@ -36,7 +36,8 @@ def tokenize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.lookup_keywords(tokenize_requests(spark, data_dir), history_counts(spark, data_dir))
+    counts, _ = published_counts(spark, data_dir)
+    return rec.lookup_keywords(tokenize_requests(spark, data_dir), counts)
 
 
 def score_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def unmatched_request_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request keywords the index does not know: a left anti join of the
     request tokens against the index's distinct keywords."""
     tokens = tokenize_requests(spark, data_dir)
-    known = history_counts(spark, data_dir).select("keyword").distinct()
+    known = published_counts(spark, data_dir)[0].select("keyword").distinct()
     return (tokens.join(known, "keyword", "left_anti").groupBy("keyword")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.count_distinct("request_id").alias("requests")))
@@ -92,7 +93,8 @@ def keyword_coverage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     keyword, so the check is one shuffle whatever the vocabulary size."""
     acc = accepted_requests(spark, data_dir).select("request_id", "broker_ts", "title")
     tokens = rec.tokenize_requests(acc, keep=("broker_ts",))
-    known = history_counts(spark, data_dir).select("keyword").distinct().withColumn("known", F.lit(1))
+    known = (published_counts(spark, data_dir)[0].select("keyword").distinct()
+             .withColumn("known", F.lit(1)))
     hour = F.window("broker_ts", "1 hour").start.alias("window_start")
     return (tokens.join(known, "keyword", "left").groupBy(hour)
             .agg(F.count(F.lit(1)).alias("occurrences"), F.count("known").alias("known"))
