@@ -78,12 +78,21 @@ def _block_top_k(k: int):
     return score
 
 
-def similar_tags(counts: DataFrame, k: int = 5, block_size: int = 512) -> DataFrame:
+def similar_tags(counts: DataFrame, k: int = 5, block_size: int | None = None) -> DataFrame:
     """For each tag, the k tags with the most similar keyword profile
-    (cosine > 0; ties by tag), with rank.  The empty tag is left out."""
+    (cosine > 0; ties by tag), with rank.  The empty tag is left out.
+
+    Each profile row is sent to one task per block it meets (the number of
+    blocks plus one), and each task holds a block-by-block score matrix.
+    By default blocks hold about 1/32 of the tags, between 512 and 4096, so
+    the replication stays near 33 while a task's matrix stays under about
+    130 MB.
+    """
     prof = counts.where(F.col("tag") != "").select("tag", "keyword", "cnt")
     norms = prof.groupBy("tag").agg(F.sqrt(F.sum(F.col("cnt").cast("double") ** 2)).alias("norm"))
     n_tags = norms.count()
+    if block_size is None:
+        block_size = min(4096, max(512, math.ceil(n_tags / 32)))
     blocks = max(1, math.ceil(n_tags / block_size))
     w = (prof.join(norms, "tag")
          .select("tag", "keyword", (F.col("cnt") / F.col("norm")).alias("w"),
