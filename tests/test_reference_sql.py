@@ -26,11 +26,15 @@ JOBS = {
     "send_rate_per_second": metric_jobs.send_rate_per_second,
     "dedupe_questions": history_jobs.dedupe_questions,
     "running_send_rate": metric_jobs.running_send_rate,
+    "owner_tag_profile": history_jobs.owner_tag_profile,
+    "tag_variants": history_jobs.tag_variants,
 }
 TABLES = ("questions", "requests", "responses", "send_log", "tag_edits", "store_dump", "plain_lines")
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
