@@ -32,6 +32,19 @@ def unwrap_json_string(outer: Column) -> Column:
             .otherwise(outer))
 
 
+def ends_as_one_document(text: Column, outer: Column) -> Column:
+    """The text ends where its JSON document ends: the parser stops after
+    the first value, so text after a closing brace (``{...} junk``) is
+    caught here.  For a JSON string holding the document, both the outer
+    string and the inner document must end cleanly."""
+    inner = F.try_variant_get(outer, "$", "string")
+    closes_object = F.regexp(text, F.lit(r"\}\s*$"))
+    return F.coalesce(
+        F.when(F.schema_of_variant(outer) == F.lit("STRING"),
+               F.regexp(text, F.lit(r"\"\s*$")) & F.regexp(inner, F.lit(r"\}\s*$")))
+        .otherwise(closes_object), F.lit(False))
+
+
 def is_json_object(doc: Column) -> Column:
     """True for a parsed JSON object, false for anything else or null."""
     return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
@@ -68,16 +81,19 @@ def exact_epoch_micros(seconds_text: Column) -> Column:
     return (seconds * F.lit(1000000)).try_cast("bigint")
 
 
-def request_error(doc: Column) -> Column:
+def request_error(doc: Column, whole: Column | None = None) -> Column:
     """Why a parsed request document is rejected, or null when it is valid.
 
     'malformed' when it is not a JSON object (after unwrapping a JSON string
     once) or a field has the wrong JSON type; 'missing_title' when title is
     absent or null.  ``doc`` is the value parsed with ``try_parse_json`` and
     passed through ``unwrap_json_string`` in an earlier projection, so all
-    lookups share one parse.
+    lookups share one parse; ``whole`` (from ``ends_as_one_document``)
+    rejects text that goes on after the document.
     """
     well_typed = is_json_object(doc)
+    if whole is not None:
+        well_typed = well_typed & whole
     for name in TEXT_FIELDS + ("timestamp",):
         well_typed = well_typed & _is_scalar_or_absent(field_kind(doc, name))
     well_typed = well_typed & _is_string_array_or_null(field_kind(doc, "tags"))

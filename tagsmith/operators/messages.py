@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsmith.functions.messages import (
+    ends_as_one_document,
     request_error,
     request_fields,
     unwrap_json_string,
@@ -35,8 +36,10 @@ def decode_messages(requests: DataFrame) -> DataFrame:
     """
     envelope = [c for c in ("request_id", "broker_ts", "key", "value") if c in requests.columns]
     parsed = (requests.select(*envelope, F.try_parse_json(F.col("value")).alias("outer"))
-              .select(*envelope, unwrap_json_string(F.col("outer")).alias("doc")))
-    checked = parsed.select(*envelope, "doc", request_error(F.col("doc")).alias("error"))
+              .select(*envelope, unwrap_json_string(F.col("outer")).alias("doc"),
+                      ends_as_one_document(F.col("value"), F.col("outer")).alias("whole")))
+    checked = parsed.select(*envelope, "doc",
+                            request_error(F.col("doc"), F.col("whole")).alias("error"))
     return (checked.select(*envelope, *request_fields(F.col("doc"), F.col("error")), "error")
             .withColumnRenamed("obj_id", "msg_id").withColumnRenamed("obj_sent_us", "msg_sent_us"))
 
@@ -97,7 +100,8 @@ def replay_questions(questions: DataFrame, send_clock: Column | None = None) ->
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses whose value is a JSON object, with the parsed document."""
     doc = F.try_parse_json(F.col("value"))
-    return responses.withColumn("doc", doc).where(is_json_object(F.col("doc")))
+    return (responses.withColumn("doc", doc)
+            .where(is_json_object(F.col("doc")) & F.regexp(F.col("value"), F.lit(r"\}\s*$"))))
 
 
 def route_by_session(responses: DataFrame) -> DataFrame:

@@ -183,6 +183,8 @@ MESSAGES = [
     ('{"title":"a","timestamp":"n/a"}', None, None, None),
     ('{"title":{"x":1}}', "malformed", None, None),
     ('[1,2]', "malformed", None, None),
+    ('{"title":"a"} trailing', "malformed", None, None),
+    ('{"title":"a}"}\n', None, None, None),
 ]
 
 
