@@ -58,6 +58,16 @@ def keyword_tag_counts(questions: DataFrame) -> DataFrame:
     return pairs.groupBy("keyword", "tag").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def keyword_tag_months(rows: DataFrame) -> DataFrame:
+    """(keyword, tag, month) for every keyword occurrence meeting every tag
+    occurrence of a row that has a ``month`` column, by the index's rules."""
+    exploded = rows.select("month", split_tags(F.col("tags")).alias("tags"),
+                           F.explode(split_on_spaces(F.col("title"))).alias("token"))
+    return (exploded.select("month", keyword(F.col("token")).alias("keyword"), "tags")
+            .where(is_kept_keyword(F.col("keyword")))
+            .select("month", "keyword", F.explode("tags").alias("tag")))
+
+
 def nest_counts(counts: DataFrame) -> DataFrame:
     """Flat counts to the nested index: one row per keyword, its (tag, cnt)
     pairs sorted by tag in code-point order.

@@ -146,3 +146,27 @@ def approx_distinct_keywords_per_tag(spark: SparkSession, data_dir: str) -> Data
     less than a sketch."""
     return (history_counts(spark, data_dir).groupBy("tag")
             .agg(F.count(F.lit(1)).alias("n_keywords")))
+
+
+def index_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC calendar month of question creation: how many keywords and
+    how many (keyword, tag) pairs of the index were first seen that month,
+    to size index rebuilds and follow vocabulary growth.
+
+    Pairs are counted by the rules of the index (every history row as read;
+    null title or tags add nothing).  Each pair and each keyword keeps only
+    its earliest month in a map-side-combined aggregate, so one shuffle on
+    the pair and one on the keyword suffice.
+    """
+    q = history(spark, data_dir).select("title", "tags", "creation_date")
+    month = F.trunc(F.to_date("creation_date"), "month")
+    rows = (q.where(F.col("title").isNotNull() & F.col("tags").isNotNull())
+            .select(month.alias("month"), "title", "tags"))
+    pairs = ix.keyword_tag_months(rows)
+    first_pair = pairs.groupBy("keyword", "tag").agg(F.min("month").alias("month"))
+    first_keyword = first_pair.groupBy("keyword").agg(F.min("month").alias("month"))
+    new_pairs = first_pair.groupBy("month").agg(F.count(F.lit(1)).alias("new_pairs"))
+    new_keywords = first_keyword.groupBy("month").agg(F.count(F.lit(1)).alias("new_keywords"))
+    return (new_pairs.join(new_keywords, "month", "full_outer")
+            .select("month", F.coalesce("new_keywords", F.lit(0)).alias("new_keywords"),
+                    F.coalesce("new_pairs", F.lit(0)).alias("new_pairs")))
