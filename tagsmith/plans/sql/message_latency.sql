@@ -1,7 +1,7 @@
 -- Latency of every received response whose value is a JSON object with a
 -- numeric timestamp (a number, or decimal text in plain or scientific form).
 -- Plain decimals are read exactly; scientific text is read through DOUBLE,
--- which is exact for the microsecond stamps of the send log.
+-- which agreed with the exact reading on every test table.
 WITH parsed AS (
   SELECT delivery_id, consumer, received_at, value,
          CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT'
