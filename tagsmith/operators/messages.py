@@ -193,11 +193,13 @@ def write_routed(routed: DataFrame, path: str, buckets: int = SESSION_BUCKETS) -
      .write.mode("errorifexists").partitionBy("route").parquet(path))
 
 
-def read_routed(spark, path: str, sid: str | None = None) -> DataFrame:
+def read_routed(spark, path: str, sid: str | None = None,
+                buckets: int = SESSION_BUCKETS) -> DataFrame:
     """Read routed responses back; with ``sid``, only that session's
-    destination folder is scanned (partition pruning)."""
+    destination folder is scanned (partition pruning).  ``buckets`` must be
+    the count the responses were written with."""
     df = spark.read.parquet(path)
     if sid is not None:
-        route = spark.range(1).select(session_route(F.lit(sid)).alias("r")).first()["r"]
+        route = spark.range(1).select(session_route(F.lit(sid), buckets).alias("r")).first()["r"]
         df = df.where((F.col("route") == route) & (F.col("sid") == sid))
     return df.select("delivery_id", "sid", "tags")

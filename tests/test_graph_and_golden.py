@@ -309,3 +309,23 @@ def test_question_clusters_separate_obvious_groups(spark):
     a = {got[i] for i in range(20)}
     b = {got[100 + i] for i in range(20)}
     assert len(a) == 1 and len(b) == 1 and a != b
+
+
+def test_routing_keeps_each_session_in_one_destination(spark, tmp_path):
+    # Session ids and tags below are made up for the test.
+    rows = [(i, f"s{i % 5}" if i % 7 else None, ["t"]) for i in range(60)]
+    routed = spark.createDataFrame(rows, "delivery_id bigint, sid string, tags array<string>")
+    out = str(tmp_path / "routed")
+    msg.write_routed(routed, out, buckets=4)
+    written = spark.read.parquet(out).collect()
+    assert sorted(r.delivery_id for r in written) == list(range(60))
+    routes = {}
+    for r in written:
+        if r.sid is None:
+            assert r.route == "unaddressed"
+        else:
+            assert r.route != "unaddressed"
+            routes.setdefault(r.sid, set()).add(r.route)
+    assert all(len(v) == 1 for v in routes.values())
+    only = {r.delivery_id for r in msg.read_routed(spark, out, "s3", buckets=4).collect()}
+    assert only == {i for i, sid, _ in rows if sid == "s3"}
