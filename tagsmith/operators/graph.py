@@ -8,9 +8,9 @@
   in one ``applyInPandas`` task with a matrix product; each task returns
   only its top 5 per tag, and a final ranking picks the overall top 5.
   Block size bounds the memory of a task whatever the data size.
-* ``tag_components``: connected components by iterative minimum-label
-  propagation; each round is one join and one aggregate, and the labels
-  are checkpointed to the shared checkpoint folder to cut lineage.
+* ``connected_components`` (and ``tag_components`` by it): pointers to smaller
+  nodes, shortened every round and checkpointed to the shared checkpoint
+  folder to cut lineage.
 * ``tag_pagerank``: power iteration of the weighted random walk, with
   periodic checkpoints and a convergence test every few rounds.
 """
@@ -109,35 +109,47 @@ def similar_tags(counts: DataFrame, k: int = 5, block_size: int | None = None) -
             .where(F.col("rank") <= k).select("tag", "rank", "other", "similarity"))
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return (edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
-            .unionByName(edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"))))
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node and component (the smallest node reachable) of every node that has
+    an edge; ``edges`` are undirected pairs (src, dst) of any ordered type.
 
-
-def tag_components(cooccurrence: DataFrame, min_shared: int = 2,
-                   max_rounds: int = 100) -> DataFrame:
-    """Connected tag families: every tag with an edge, the smallest tag of
-    its component and the component's size.
-
-    Each round gives every tag the smallest label among itself and its
-    neighbours; it stops when no label changes.  Labels are checkpointed
-    every round, so lineage stays one round deep.
+    Every node points to a smaller or equal one.  Each round, edges offer the
+    other end's grandparent to a node and to its parent, and pointers are
+    shortened by half, so the rounds grow with the logarithm of the longest
+    path.  It ends when no pointer changes.  Neighbours' offers are reduced to
+    their minimum before they are shuffled, so a node may have any number.
     """
-    edges = cut_lineage(_undirected(cooccurrence.where(F.col("questions") >= min_shared)))
-    labels = cut_lineage(edges.select(F.col("src").alias("tag")).distinct()
-                         .withColumn("label", F.col("tag")))
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("tag", "src"), "src")
-                   .select(F.col("dst").alias("tag"), "label"))
-        new = cut_lineage(offered.unionByName(labels).groupBy("tag")
-                          .agg(F.min("label").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "tag")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "size")
+    edges = cut_lineage(edges.select("src", "dst")
+                        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    state = cut_lineage(edges.groupBy(F.col("src").alias("node"))
+                        .agg(F.min(F.least("src", "dst")).alias("parent"))
+                        .withColumn("grand", F.col("parent")))
+    while True:
+        offers = (edges.join(state.select(F.col("node").alias("src"), "grand"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.min("grand").alias("offer"))
+                  .join(state, "node"))
+        parents = (offers.select(F.explode(F.array(
+            F.struct("node", F.least("offer", "grand").alias("parent")),
+            F.struct(F.col("parent").alias("node"), F.least("offer", "grand").alias("parent")))).alias("o"))
+            .select("o.*").groupBy("node").agg(F.min("parent").alias("parent")))
+        parents = cut_lineage(parents)
+        new = cut_lineage(parents.join(
+            parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand")), "parent")
+            .select("node", "parent", "grand"))
+        changed = (new.join(state.select("node", F.col("parent").alias("p"), F.col("grand").alias("g")), "node")
+                   .where((F.col("parent") != F.col("p")) | (F.col("grand") != F.col("g"))).limit(1).count())
+        state = new
+        if not changed:
+            return state.select("node", F.col("grand").alias("component"))
+
+
+def tag_components(cooccurrence: DataFrame, min_shared: int = 2) -> DataFrame:
+    """Connected tag families: every tag with an edge, the smallest tag of
+    its component and the component's size."""
+    parts = connected_components(cooccurrence.where(F.col("questions") >= min_shared)
+                                 .select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")))
+    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return parts.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")
 
 
 def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
