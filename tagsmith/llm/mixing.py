@@ -58,14 +58,14 @@ def balance(sizes: DataFrame, sources: DataFrame, tolerance: float = 1e-9) -> Da
     ``sources``: source, source_size, n_docs, target.
     """
     known = cut_lineage(sources.withColumns({"a": F.lit(0.0), "b": F.lit(0.0)}))
-    z = F.col("size") * F.col("n_docs") / F.col("source_size") - 1
+    z = F.try_divide(F.col("size") * F.col("n_docs"), F.col("source_size")) - 1
     while True:
         rate = F.col("n") * F.exp(F.col("a") + F.col("b") * F.col("z"))
         sums = (sizes.join(known.where("target > 0"), sizes.source.eqNullSafe(known.source)).drop(sizes.source)
                 .withColumn("z", z).groupBy("source")
                 .agg(F.sum(rate).alias("r"), F.sum(rate * F.col("z")).alias("rz"),
                      F.sum(rate * F.col("z") ** 2).alias("rzz")))
-        wanted = F.col("target") * F.col("n_docs") / F.col("source_size")
+        wanted = F.try_divide(F.col("target") * F.col("n_docs"), F.col("source_size"))  # null: no words
         miss, spread = wanted - F.col("r"), F.col("r") * F.col("rzz") - F.col("rz") ** 2
         tilted = spread > 1e-9 * F.col("r") ** 2  # else all sizes are the same
         step_a = F.when(tilted, (F.col("rzz") * miss + F.col("rz") ** 2) / spread).otherwise(miss / F.col("r"))
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"),
                                           F.sum("n").alias("n_docs"))
     known = balance(sizes, source_targets(sources, weights)).withColumnRenamed("source", "s")
-    z = F.col("size") * F.col("n_docs") / F.col("source_size") - 1
+    z = F.try_divide(F.col("size") * F.col("n_docs"), F.col("source_size")) - 1
     rate = F.when(F.col("target") > 0, F.least(F.lit(float(MOST_COPIES)), F.exp(F.col("a") + F.col("b") * z)))
 
     def number(seed: int) -> Column:

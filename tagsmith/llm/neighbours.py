@@ -77,7 +77,7 @@ class MultiIndex:
     def __init__(self, vectors: DataFrame, sample: int = SAMPLE):
         n = vectors.count()
         rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
-        points = matrix(rows.column("embedding").combine_chunks()) if n else np.zeros((0, 2))
+        points = matrix(rows.column("embedding").combine_chunks()) if n else np.zeros((1, 2))
         self.half, k = points.shape[1] // 2, min(MOST_CENTROIDS, max(1, int(n ** 0.5 / 4)))
         self.left, self.right = centroids(points[:, :self.half], k), centroids(points[:, self.half:], k)
         self.sizes = np.zeros((len(self.left), len(self.right)), np.int64)
