@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = str(8 << 20)
 PACKED = "bucket int, payload binary"
 _shared: dict[str, tempfile.TemporaryDirectory] = {}  # by application; executors fetch from it
 
 
 def share_code(spark: SparkSession) -> None:
     """Send this package's modules to the executors, once per application, so
-    that tasks can import them wherever the driver was started."""
+    that tasks can import them wherever the driver was started.  Batches for
+    Python workers are bounded by bytes, as texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     if context.applicationId in _shared:
         return

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tagsmith.llm.blocks import documents, text_blocks
-from tagsmith.llm.word_ids import WordIds, id_lists
+from tagsmith.llm.word_ids import ID_TYPES, WordIds, id_column, packed_ids
 
 # The split pattern published with the vocabulary.  Its \s is Unicode white
 # space, which Python's own classes widen by four control characters.
@@ -139,7 +139,7 @@ class ShortPieces:
         ends = [0, *(np.cumsum(kept.sum(1)) * 4).tolist()]
         return [packed[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
-    def all(self, pieces: list[str], at_once: int = 20_000) -> dict[str, bytes]:
+    def all(self, pieces: list[str], at_once: int = 4_096) -> dict[str, bytes]:
         """Packed ids of each piece."""
         out, rows = {}, {8: [], 16: [], 32: []}
         for piece in pieces:
@@ -183,9 +183,10 @@ def _tokens(rank_file: bytes) -> list[bytes]:
     return tokens
 
 
-def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
-    """doc_id and ids, the text's token ids without special tokens.  A null or
-    empty text has no ids; repeated rows are encoded each on its own.
+def encode_texts(docs: DataFrame, rank_path: str, packed: bool = False) -> DataFrame:
+    """doc_id and ids, the text's token ids without special tokens: integers or,
+    ``packed``, their bytes as little-endian 32-bit numbers.  A null or empty
+    text has no ids; repeated rows are encoded each on its own.
 
     ``rank_path``: the vocabulary, a small file that the driver can read.
     """
@@ -194,11 +195,11 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches, 4 << 20):
-            ids = id_lists(encoder(ranks.value).encode(texts))
+        for batch, texts in text_blocks(batches, 2 << 20):
+            ids = id_column(encoder(ranks.value).encode(texts), packed)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
-    return docs.mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.mapInArrow(encode, f"doc_id long, ids {ID_TYPES[packed]}")
 
 
 def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
@@ -211,9 +212,9 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
         token = _tokens(ranks.value).__getitem__
         for batch in batches:
             ids = batch.column("ids")
-            values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends, ends[1:], strict=False)]
+            texts = [b"".join(map(token, np.frombuffer(i, np.uint32).tolist())) for i in packed_ids(ids)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.binary())],
                                              ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    kind = encoded.schema["ids"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id long, ids {kind}, decoded binary")

@@ -8,12 +8,8 @@ Each job is a function of (spark, data_dir) over whole tables:
 
 from __future__ import annotations
 
-import hashlib
 import os
-import zlib
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,24 +31,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
 
 
-def ids_digest(rows: DataFrame, name: str, kind: str, digest: Callable) -> DataFrame:
-    """The rows with a digest of ``ids`` as little-endian 32-bit integers in
-    place of the ids, and their number."""
-    others = [f for f in rows.schema if f.name != "ids"]
-
-    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, ends = memoryview(ids.values.to_numpy()).cast("B"), (ids.offsets.to_numpy() * 4).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in others), ids.value_lengths().cast(pa.int64()),
-                 pa.array([digest(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)])],
-                [*(f.name for f in others), "n_tokens", name])
-
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in others] + ["n_tokens long", f"{name} {kind}"])
-    return rows.mapInArrow(digested, schema)
-
-
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality; a quarter of the labels is held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -65,10 +43,10 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     path = vocabulary(RANKS, tokenizers)
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), path), path)
-    return (ids_digest(decoded.withColumn("decoded", F.sha2("decoded", 256)), "ids_sha256", "string",
-                       lambda ids: hashlib.sha256(ids).hexdigest())
-            .select("doc_id", "n_tokens", "ids_sha256", F.col("decoded").alias("decoded_sha256")))
+    ids = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), path, packed=True)
+    return byte_pairs.decode_ids(ids, path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +66,9 @@ def write_and_read_tokens(spark: SparkSession, data_dir: str, tokenizers: str |
     """Token files of all documents, read back: each one's place and checksum."""
     files = token_files.write_token_files(read_table(spark, data_dir, "documents"),
                                           vocabulary(TOKENIZER, tokenizers), end_id=0)
-    return (ids_digest(token_files.read_token_files(files), "ids_crc32", "long", zlib.crc32)
-            .select("doc_id", "start", "n_tokens", "ids_crc32"))
+    return token_files.read_token_files(files, packed=True).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

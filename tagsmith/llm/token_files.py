@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from tagsmith.llm.arrays import map_file, write_file
 from tagsmith.llm.blocks import documents, text_blocks
-from tagsmith.llm.word_ids import WordIds
+from tagsmith.llm.word_ids import ID_TYPES, WordIds, id_column
 from tagsmith.session import new_work_dir
 
 MAGIC = 0x544F4B454E424954
@@ -162,7 +162,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
                 [pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()),
                                                   strict=True)], ["part", "number", "path", "n_ids", "n_docs"])
 
-        for batch, texts in text_blocks(batches, 4 << 20):
+        for batch, texts in text_blocks(batches, 2 << 20):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(shared.value).encode(texts), strict=True):
                 out.add(doc_id, ids + end)
             if out.n_ids >= FILE_IDS:
@@ -179,9 +179,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     return spark.createDataFrame(rows, FILES + ", start long")
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
+def read_token_files(files: DataFrame, packed: bool = False) -> DataFrame:
     """The documents of the listed files: doc_id, start (ids of all documents
-    before it) and ids."""
+    before it) and ids (integers or, ``packed``, little-endian 32-bit numbers)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
@@ -190,13 +190,14 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 at = 0
                 while at < len(file.ends):
                     to = max(at + 1, int(np.searchsorted(first, first[at] + (1 << 20), "right")) - 1)
-                    ids = file.read(first[at], first[to]).view(np.int32)
+                    ids, ends = file.read(first[at], first[to]), ((first[at:to + 1] - first[at]) * 4).tolist()
+                    raw = ids.tobytes()
+                    ids = id_column([raw[a:b] for a, b in zip(ends, ends[1:], strict=False)], packed)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(file.doc_ids[at:to], mask=~file.has_id[at:to]), pa.array(first[at:to] + start),
-                         pa.ListArray.from_arrays(pa.array(first[at:to + 1] - first[at], pa.int32()), pa.array(ids))],
-                        ["doc_id", "start", "ids"])
+                         ids], ["doc_id", "start", "ids"])
                     at = to
 
     slots = files.sparkSession.sparkContext.defaultParallelism
     return (files.select("path", "start").repartition(4 * slots, F.col("path"))
-            .mapInArrow(read, "doc_id long, start long, ids array<int>"))
+            .mapInArrow(read, f"doc_id long, start long, ids {ID_TYPES[packed]}"))

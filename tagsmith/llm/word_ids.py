@@ -15,13 +15,16 @@ import numpy as np
 import pyarrow as pa
 
 
+ID_TYPES = {False: "array<int>", True: "binary"}
+
+
 class WordIds:
     """``encode_words``: packed ids (32-bit integers) of " word" for each word;
     ``encode_texts``: those of whole texts.  Remembers about ``most`` words, and as
     many that were used before them."""
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]],
-                 encode_texts: Callable[[list[str]], list[bytes]], most: int = 400_000):
+                 encode_texts: Callable[[list[str]], list[bytes]], most: int = 150_000):
         self.encode_words, self.encode_texts, self.most = encode_words, encode_texts, most
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
@@ -48,7 +51,17 @@ class WordIds:
                 for t, w, words, i in zip(texts, wide, split, ids, strict=True)]
 
 
-def id_lists(packed: list[bytes]) -> pa.ListArray:
-    """Arrow lists from packed 32-bit ids."""
+def id_column(packed: list[bytes], as_bytes: bool) -> pa.Array:
+    """Packed 32-bit ids as they are, or as lists of integers."""
+    if as_bytes:
+        return pa.array(packed, pa.binary())
     ends = np.cumsum([0] + [len(p) // 4 for p in packed])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def packed_ids(ids: pa.Array) -> list[bytes]:
+    """The ids of each row of such a column, packed."""
+    if pa.types.is_binary(ids.type):
+        return ids.to_pylist()
+    values, ends = memoryview(ids.values.to_numpy()).cast("B"), (ids.offsets.to_numpy() * 4).tolist()
+    return [bytes(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
