@@ -20,29 +20,22 @@ MALFORMED = "malformed"
 MISSING_TITLE = "missing_title"
 
 
-def unwrap_json_string(outer: Column) -> Column:
-    """Given a parsed document, parse the content of a JSON string document
-    (exactly once, never recursively); other documents pass through.
+def in_brackets(text: Column) -> Column:
+    """The text parsed as the content of a JSON array.  The parser stops after the
+    first value; in brackets, text that goes on after it makes no array of one."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
-    ``outer`` should be a column already computed (``try_parse_json``) so the
-    text is parsed once per row.
-    """
-    return (F.when(F.schema_of_variant(outer) == F.lit("STRING"),
-                   F.try_parse_json(F.try_variant_get(outer, "$", "string")))
-            .otherwise(outer))
+
+def only_item(items: Column) -> Column:
+    """The one document of a text parsed ``in_brackets``, else null."""
+    return F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
 
 
-def ends_as_one_document(text: Column, outer: Column) -> Column:
-    """The text ends where its JSON document ends: the parser stops after
-    the first value, so text after a closing brace (``{...} junk``) is
-    caught here.  For a JSON string holding the document, both the outer
-    string and the inner document must end cleanly."""
-    inner = F.try_variant_get(outer, "$", "string")
-    closes_object = F.regexp(text, F.lit(r"\}\s*$"))
-    return F.coalesce(
-        F.when(F.schema_of_variant(outer) == F.lit("STRING"),
-               F.regexp(text, F.lit(r"\"\s*$")) & F.regexp(inner, F.lit(r"\}\s*$")))
-        .otherwise(closes_object), F.lit(False))
+def document_text(text: Column, outer: Column) -> Column:
+    """The text of the document itself, which may come as a JSON string (one
+    level, never more)."""
+    return F.when(F.schema_of_variant(outer) == F.lit("STRING"),
+                  F.try_variant_get(outer, "$", "string")).otherwise(text)
 
 
 def is_json_object(doc: Column) -> Column:
@@ -65,12 +58,25 @@ def field_text(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "string")
 
 
+def exact_text(doc: Column, text: Column, name: str) -> Column:
+    """A top-level scalar field as it stands in the document's text, so a number
+    keeps its digits (``1.50``, ``1e3``).  Fields of that name further down are
+    told apart by their value."""
+    value = field_text(doc, name)
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    same = F.filter(written, lambda t: t.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+
+
 def _is_scalar_or_absent(kind: Column) -> Column:
     return kind.isNull() | ~(kind.startswith("OBJECT<") | kind.startswith("ARRAY<"))
 
 
-def _is_string_array_or_null(kind: Column) -> Column:
-    return (kind.isNull() | (kind == F.lit("VOID")) | (kind == F.lit("ARRAY<STRING>"))
+def _is_string_array_or_null(doc: Column) -> Column:
+    kind = field_kind(doc, "tags")
+    nulls = F.exists(F.try_variant_get(doc, "$.tags", "array<string>"), lambda t: t.isNull())
+    return ~F.coalesce(nulls, F.lit(False)) & (
+            kind.isNull() | (kind == F.lit("VOID")) | (kind == F.lit("ARRAY<STRING>"))
             | (kind == F.lit("ARRAY<VOID>")))
 
 
@@ -81,28 +87,25 @@ def exact_epoch_micros(seconds_text: Column) -> Column:
     return (seconds * F.lit(1000000)).try_cast("bigint")
 
 
-def request_error(doc: Column, whole: Column | None = None) -> Column:
+def request_error(doc: Column) -> Column:
     """Why a parsed request document is rejected, or null when it is valid.
 
-    'malformed' when it is not a JSON object (after unwrapping a JSON string
+    'malformed' when it is no JSON object (after unwrapping a JSON string
     once) or a field has the wrong JSON type; 'missing_title' when title is
-    absent or null.  ``doc`` is the value parsed with ``try_parse_json`` and
-    passed through ``unwrap_json_string`` in an earlier projection, so all
-    lookups share one parse; ``whole`` (from ``ends_as_one_document``)
-    rejects text that goes on after the document.
+    absent or null.  ``doc`` is parsed in an earlier projection, so all
+    lookups share one parse.
     """
     well_typed = is_json_object(doc)
-    if whole is not None:
-        well_typed = well_typed & whole
     for name in TEXT_FIELDS + ("timestamp",):
         well_typed = well_typed & _is_scalar_or_absent(field_kind(doc, name))
-    well_typed = well_typed & _is_string_array_or_null(field_kind(doc, "tags"))
+    well_typed = well_typed & _is_string_array_or_null(doc)
     return (F.when(~well_typed, F.lit(MALFORMED))
             .when(field_text(doc, "title").isNull(), F.lit(MISSING_TITLE)))
 
 
-def request_fields(doc: Column, error: Column) -> list[Column]:
-    """Message fields of a parsed request; null for rejected records.
+def request_fields(doc: Column, error: Column, text: Column) -> list[Column]:
+    """Message fields of a parsed request; null for rejected records.  ``text``
+    is the document that ``doc`` was parsed from.
 
     ``obj_id`` and ``obj_sent_us`` are the replayed question id and send time
     of any record that is a JSON object, valid or not.
@@ -114,11 +117,10 @@ def request_fields(doc: Column, error: Column) -> list[Column]:
         return F.when(ok, col)
 
     return [
-        keep(field_text(doc, "sid")).alias("sid"),
-        keep(field_text(doc, "title")).alias("title"),
-        keep(field_text(doc, "content")).alias("content"),
+        *(keep(F.when(field_kind(doc, name) == "STRING", field_text(doc, name))
+               .when(field_kind(doc, name) != "VOID", exact_text(doc, text, name))).alias(name) for name in TEXT_FIELDS),
         keep(F.try_variant_get(doc, "$.tags", "array<string>")).alias("tags"),
-        keep(field(doc, "timestamp")).alias("timestamp"),
+        keep(F.when(field_kind(doc, "timestamp") != "VOID", field(doc, "timestamp"))).alias("timestamp"),
         keep(exact_epoch_micros(field_text(doc, "timestamp"))).alias("sent_us"),
         F.when(is_object, F.try_variant_get(doc, "$.id", "bigint")).alias("obj_id"),
         F.when(is_object, exact_epoch_micros(field_text(doc, "timestamp"))).alias("obj_sent_us"),

@@ -18,6 +18,7 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.session import cut_lineage
 
-SIMILAR_SCHEMA = "tag string, other string, similarity double"
+SIMILAR_SCHEMA = "tag string, other string, similarity double, key double"
 
 
 def _block_top_k(k: int):
@@ -37,13 +38,15 @@ def _block_top_k(k: int):
     installed there.
     """
     def top_rows(row_tags, col_tags, sims):
-        rows, cols = np.nonzero(sims > 1e-12)
+        rows, cols = np.nonzero(sims > 0)
         frame = pd.DataFrame({"tag": row_tags[rows], "other": col_tags[cols],
                               "similarity": sims[rows, cols]})
         frame = frame[frame["tag"] != frame["other"]]
-        frame["key"] = frame["similarity"].round(12)
+        # Ties, but for the last bits that the order of summing leaves open.
+        part, power = np.frexp(frame["similarity"].to_numpy())
+        frame["key"] = np.ldexp(np.round(part * 2.0 ** 40) / 2.0 ** 40, power)
         frame = frame.sort_values(["tag", "key", "other"], ascending=[True, False, True])
-        return frame.groupby("tag", sort=False).head(k)[["tag", "other", "similarity"]]
+        return frame.groupby("tag", sort=False).head(k)[["tag", "other", "similarity", "key"]]
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == "L"]
@@ -53,7 +56,7 @@ def _block_top_k(k: int):
         r_tags = np.sort(right["tag"].unique())
         shared = np.intersect1d(left["keyword"].unique(), right["keyword"].unique())
         if len(l_tags) == 0 or len(r_tags) == 0 or len(shared) == 0:
-            return pd.DataFrame({"tag": [], "other": [], "similarity": []})
+            return pd.DataFrame({"tag": [], "other": [], "similarity": [], "key": []})
         kw_index = pd.Index(shared)
         sims = np.zeros((len(l_tags), len(r_tags)))
         li = pd.Index(l_tags)
@@ -104,7 +107,7 @@ def similar_tags(counts: DataFrame, k: int = 5, block_size: int | None = None) -
                      F.col("blk").alias("b2"), F.lit("R").alias("side"), "tag", "keyword", "w")
     candidates = (left.unionByName(right).groupBy("b1", "b2")
                   .applyInPandas(_block_top_k(k), SIMILAR_SCHEMA))
-    order = Window.partitionBy("tag").orderBy(F.desc(F.round("similarity", 12)), F.asc("other"))
+    order = Window.partitionBy("tag").orderBy(F.desc("key"), F.asc("other"))
     return (candidates.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k).select("tag", "rank", "other", "similarity"))
 
@@ -153,13 +156,14 @@ def tag_components(cooccurrence: DataFrame, min_shared: int = 2) -> DataFrame:
 
 
 def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                 max_rounds: int = 300, check_every: int = 10) -> DataFrame:
+                 check_every: int = 10) -> DataFrame:
     """Stationary probability of the weighted tag walk (ranks sum to 1).
 
     From a tag the walker follows a link with probability ``damping`` times
     the link's share of the tag's total weight, else jumps to a uniformly
     chosen tag.  Power iteration; every ``check_every`` rounds the ranks
-    are checkpointed and the largest change is compared with ``tol``.
+    are checkpointed; it ends when no rank changes by more than ``tol`` times
+    the mean rank.
     """
     links = (cooccurrence.select("tag_a", "tag_b", "questions")
              .select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"),
@@ -176,19 +180,18 @@ def tag_pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e
                         .repartition(width, "src"))
     nodes = links.select(F.col("src").alias("tag")).distinct()
     n = nodes.count()
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)).repartition(width, "tag"))
-    jump = (1.0 - damping) / n
+    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / max(n, 1))).repartition(width, "tag"))
+    jump = (1.0 - damping) / max(n, 1)
     checked = ranks
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         flow = (links.join(ranks.withColumnRenamed("tag", "src"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         ranks = flow.select(F.col("dst").alias("tag"),
                             (F.lit(jump) + F.lit(damping) * F.col("inflow")).alias("rank"))
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             ranks = cut_lineage(ranks)
             delta = (ranks.join(checked.withColumnRenamed("rank", "old"), "tag")
                      .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
             checked = ranks
-            if delta < tol:
-                break
-    return ranks
+            if delta is None or delta <= tol / n:
+                return ranks

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsmith.functions.messages import (
-    ends_as_one_document,
+    document_text,
+    in_brackets,
+    only_item,
     request_error,
     request_fields,
-    unwrap_json_string,
     encoded_response,
     exact_epoch_micros,
     field_text,
@@ -35,12 +36,15 @@ def decode_messages(requests: DataFrame) -> DataFrame:
     replayed question id and send time of any record that is a JSON object.
     """
     envelope = [c for c in ("request_id", "broker_ts", "key", "value") if c in requests.columns]
-    parsed = (requests.select(*envelope, F.try_parse_json(F.col("value")).alias("outer"))
-              .select(*envelope, unwrap_json_string(F.col("outer")).alias("doc"),
-                      ends_as_one_document(F.col("value"), F.col("outer")).alias("whole")))
-    checked = parsed.select(*envelope, "doc",
-                            request_error(F.col("doc"), F.col("whole")).alias("error"))
-    return (checked.select(*envelope, *request_fields(F.col("doc"), F.col("error")), "error")
+    inner = F.when(F.schema_of_variant("outer") == F.lit("STRING"), in_brackets(F.col("text")))
+    parsed = (requests.select(*envelope, in_brackets(F.col("value")).alias("items"))
+              .select(*envelope, only_item(F.col("items")).alias("outer"))
+              .select(*envelope, "outer", document_text(F.col("value"), F.col("outer")).alias("text"))
+              .select(*envelope, "outer", "text", inner.alias("inner"))
+              .select(*envelope, "text", F.when(F.schema_of_variant("outer") == F.lit("STRING"), only_item(F.col("inner")))
+                      .otherwise(F.col("outer")).alias("doc")))
+    checked = parsed.select(*envelope, "doc", "text", request_error(F.col("doc")).alias("error"))
+    return (checked.select(*envelope, *request_fields(F.col("doc"), F.col("error"), F.col("text")), "error")
             .withColumnRenamed("obj_id", "msg_id").withColumnRenamed("obj_sent_us", "msg_sent_us"))
 
 
@@ -84,24 +88,25 @@ def replay_questions(questions: DataFrame, send_clock: Column | None = None) ->
 
     The message is one JSON object, encoded once: id, title, content (the
     body) and timestamp, epoch seconds with six decimals.  ``send_clock`` is
-    the stamping time as a timestamp column (the query's current time by
-    default); sent_us is the same instant in microseconds, so
+    the stamping time as a timestamp column (by default the clock is read for
+    every message); sent_us is the same instant in microseconds, so
     timestamp x 10^6 == sent_us holds exactly.
     """
-    clock = send_clock if send_clock is not None else F.current_timestamp()
-    sent_us = F.unix_micros(clock)
+    millis = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+    questions = questions.select("id", "title", "body", (
+        F.unix_micros(send_clock) if send_clock is not None else millis * 1000).alias("sent_us"))
+    sent_us = F.col("sent_us")
     seconds = (sent_us.cast("decimal(20,0)") / F.lit(1000000)).cast("decimal(20,6)")
     msg = F.to_json(F.struct(F.col("id").alias("id"), F.col("title").alias("title"),
                              F.col("body").alias("content"),
                              seconds.alias("timestamp")))
-    return questions.select("id", msg.alias("value"), sent_us.alias("sent_us"))
+    return questions.select("id", msg.alias("value"), "sent_us")
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses whose value is a JSON object, with the parsed document."""
-    doc = F.try_parse_json(F.col("value"))
-    return (responses.withColumn("doc", doc)
-            .where(is_json_object(F.col("doc")) & F.regexp(F.col("value"), F.lit(r"\}\s*$"))))
+    return (responses.withColumn("items", in_brackets(F.col("value")))
+            .withColumn("doc", only_item(F.col("items"))).drop("items").where(is_json_object(F.col("doc"))))
 
 
 def route_by_session(responses: DataFrame) -> DataFrame:
@@ -198,7 +203,7 @@ def read_routed(spark, path: str, sid: str | None = None,
     """Read routed responses back; with ``sid``, only that session's
     destination folder is scanned (partition pruning).  ``buckets`` must be
     the count the responses were written with."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema("delivery_id bigint, sid string, tags array<string>, route string").parquet(path)
     if sid is not None:
         route = spark.range(1).select(session_route(F.lit(sid), buckets).alias("r")).first()["r"]
         df = df.where((F.col("route") == route) & (F.col("sid") == sid))

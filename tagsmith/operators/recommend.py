@@ -4,23 +4,12 @@ score(request, tag) = sum over the request's keyword occurrences of cnt(keyword,
 tags(request)       = the k best tags by score (ties: smaller tag), in tag order
 
 The matches of a request with its keywords' index entries are the bulk of
-the work: a request holding a common word meets most tags.  Two plans,
-chosen by the index's row count (a proven bound, read from the snapshot's
-metadata):
-
-* **Index within the broadcast bound**: the requests (one small row each)
-  are hash-partitioned by request_id, the index is broadcast, and every
-  request's keywords, matches (a left outer join, so a request without any
-  match keeps one empty row), score aggregate, top-k window (a
-  WindowGroupLimit) and collected list stay in the task that holds the
-  request.  The requests are read once and the only shuffle moves the
-  request rows; the matches never cross the network.
-* **Larger index**: keywords and index are joined on keyword by a
-  sort-merge join, with adaptive skew-join splitting of hot keywords (the
-  empty token, common words); the matches are hash-partitioned once by
-  request_id, which the score aggregate and the ranking window reuse, and
-  the ids of all requests are added by a union before the final collect so
-  that requests without a match get an empty array.
+the work: a request holding a common word meets most tags.  One plan serves
+every index size: requests are partitioned by request_id and joined with the
+index by keyword.  The optimizer broadcasts an index that its statistics show to
+be small, and then the matches never leave the task that holds the request;
+otherwise they are summed per request and tag before they are shuffled, and
+adaptive execution splits the partitions of common keywords.
 """
 
 from __future__ import annotations
@@ -32,10 +21,6 @@ from tagsmith.functions.text import is_kept_keyword, keyword, request_token_arra
 
 TOP_K = 3
 
-# Largest index (flat keyword-tag rows) that is broadcast to every task;
-# about 64 bytes a row in memory, so this bound keeps the broadcast near 1 GB.
-BROADCAST_INDEX_MAX_ROWS = 16_000_000
-
 
 def tokenize_requests(accepted_requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """request_id, pos, keyword for every kept keyword occurrence of each
@@ -83,54 +68,30 @@ def _width(spark) -> int:
                4 * spark.sparkContext.defaultParallelism)
 
 
-def _fits_broadcast(index_rows: int | None, broadcast_max_rows: int) -> bool:
-    return index_rows is not None and index_rows <= broadcast_max_rows
-
-
-def request_scores(accepted_requests: DataFrame, counts: DataFrame,
-                   index_rows: int | None = None,
-                   broadcast_max_rows: int = BROADCAST_INDEX_MAX_ROWS) -> DataFrame:
+def request_scores(accepted_requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Per (request_id, tag): the summed index count over the request's
-    keyword occurrences, by whichever plan the index size allows.
+    keyword occurrences.  A request without any match keeps one row with a
+    null tag, so later steps see every request without reading them again.
 
-    In the broadcast plan every request also keeps one row with a null tag
-    when none of its keywords matched (or it has none), so later steps see
-    every request without reading the requests again.
+    The requests are partitioned by request_id first.  If the optimizer finds
+    the index small enough to broadcast, nothing moves after that; else the
+    matches are summed per request and tag in the tasks before they are
+    shuffled back.
     """
-    width = _width(accepted_requests.sparkSession)
-    reqs = accepted_requests.select("request_id", "title").repartition(width, "request_id")
-    if _fits_broadcast(index_rows, broadcast_max_rows):
-        keywords = reqs.select("request_id",
-                               F.explode_outer(request_keywords(F.col("title"))).alias("keyword"))
-        matches = keywords.join(F.broadcast(counts), "keyword", "left")
-    else:
-        keywords = reqs.select("request_id", F.explode(request_keywords(F.col("title"))).alias("keyword"))
-        matches = keywords.join(counts, "keyword").repartition(width, "request_id")
-    return (matches.groupBy("request_id", "tag")
+    keywords = (accepted_requests.select("request_id", "title")
+                .repartition(_width(accepted_requests.sparkSession), "request_id")
+                .select("request_id", F.explode_outer(request_keywords(F.col("title"))).alias("keyword")))
+    return (keywords.join(counts, "keyword", "left").groupBy("request_id", "tag")
             .agg(F.sum("cnt").cast("bigint").alias("score")))
 
 
 def recommend(accepted_requests: DataFrame, counts: DataFrame, k: int = TOP_K,
-              index_rows: int | None = None,
-              broadcast_max_rows: int = BROADCAST_INDEX_MAX_ROWS,
               keep: tuple[str, ...] = ()) -> DataFrame:
     """request_id and tags for every accepted request (title column needed),
-    plus the request columns named in ``keep``.
-
-    ``index_rows`` is the number of rows of ``counts`` when known; within
-    ``broadcast_max_rows`` the index is broadcast and each request is
-    scored, ranked and collected in the task that holds it, reading the
-    requests once.  Beyond it the index is joined by keyword and requests
-    without any match are added back by a union of their ids.
-    """
-    scores = request_scores(accepted_requests, counts, index_rows, broadcast_max_rows)
+    plus the request columns named in ``keep``."""
     # The empty row of a request without matches survives the ranking (it
     # sorts last) and collect_list skips its null tag.
-    top = _ranked(scores, k).select("request_id", "tag")
-    if not _fits_broadcast(index_rows, broadcast_max_rows):
-        ids = accepted_requests.select("request_id", F.lit(None).cast("string").alias("tag"))
-        top = top.unionByName(ids)
-    collected = (top.groupBy("request_id")
+    collected = (_ranked(request_scores(accepted_requests, counts), k).groupBy("request_id")
                  .agg(F.sort_array(F.collect_list("tag")).alias("tags")))
     others = [c for c in keep if c != "request_id"]
     if not others:

@@ -9,20 +9,30 @@ from tagsmith.operators import edits as ed
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
 from tagsmith.plans.index_jobs import published_counts
-from tagsmith.plans.recommend_jobs import accepted_requests, recommend_tags
+from tagsmith.plans.recommend_jobs import accepted_requests
 from tagsmith.session import cut_lineage
 from tagsmith.sources import snapshots
 from tagsmith.sources.tables import TAG_EDITS
 
 
+def edited_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted requests that users edited; no other request is scored."""
+    edited = load(spark, data_dir, TAG_EDITS).select("request_id")
+    return accepted_requests(spark, data_dir).join(edited, "request_id", "left_semi")
+
+
+def edited_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rec.recommend(edited_requests(spark, data_dir), published_counts(spark, data_dir))
+
+
 def apply_tag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final tags of each edited request: its suggestion with the users'
     removals and additions applied in time order."""
-    return ed.apply_tag_edits(recommend_tags(spark, data_dir), load(spark, data_dir, TAG_EDITS))
+    return ed.apply_tag_edits(edited_suggestions(spark, data_dir), load(spark, data_dir, TAG_EDITS))
 
 
 def suggestion_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    suggestions = recommend_tags(spark, data_dir)
+    suggestions = cut_lineage(edited_suggestions(spark, data_dir))
     final = ed.apply_tag_edits(suggestions, load(spark, data_dir, TAG_EDITS))
     return ed.suggestion_acceptance(suggestions, final)
 
@@ -46,9 +56,9 @@ def merge_edit_batches(suggestions: DataFrame, batches: list[DataFrame],
 
 
 def edit_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommended tags of every accepted request, materialised in the
+    """The recommended tags of every edited request, materialised in the
     checkpoint folder so repeated merges do not recompute them."""
-    return cut_lineage(recommend_tags(spark, data_dir))
+    return cut_lineage(edited_suggestions(spark, data_dir))
 
 
 def tag_acceptance_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +68,11 @@ def tag_acceptance_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: rank, suggested (suggestions at that rank on edited requests),
     kept (still in the final tags), kept_share.
     """
-    counts, rows = published_counts(spark, data_dir)
-    top = rec.top_k_tags(rec.request_scores(accepted_requests(spark, data_dir), counts, rows))
-    final = ed.apply_tag_edits(recommend_tags(spark, data_dir), load(spark, data_dir, TAG_EDITS))
+    top = cut_lineage(rec.top_k_tags(rec.request_scores(edited_requests(spark, data_dir),
+                                                        published_counts(spark, data_dir))))
+    suggested = (edited_requests(spark, data_dir).select("request_id").join(top, "request_id", "left")
+                 .groupBy("request_id").agg(F.sort_array(F.collect_list("tag")).alias("tags")))
+    final = ed.apply_tag_edits(suggested, load(spark, data_dir, TAG_EDITS))
     judged = top.join(final.select("request_id", F.col("tags").alias("final")), "request_id")
     kept = F.array_contains(F.col("final"), F.col("tag"))
     return (judged.groupBy("rank")

@@ -62,8 +62,8 @@ def backfill_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     untagged = (current.where((F.col("tags").isNull() | (F.col("tags") == ""))
                               & F.col("title").isNotNull())
                 .select(F.col("id").alias("request_id"), "title"))
-    counts, rows = published_counts(spark, data_dir)
-    tags = rec.recommend(untagged, counts, index_rows=rows)
+    counts = published_counts(spark, data_dir)
+    tags = rec.recommend(untagged, counts)
     out = tags.select(F.col("request_id").alias("id"), "tags")
     return write_keyed_table(out, new_work_dir(spark, "backfilled_tags"), "id")
 
@@ -77,5 +77,5 @@ def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, _ = published_counts(spark, data_dir)
+    counts = published_counts(spark, data_dir)
     return graph.similar_tags(counts, 5)

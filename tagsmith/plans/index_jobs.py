@@ -27,16 +27,14 @@ def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.keyword_tag_counts(history(spark, data_dir).select("title", "tags"))
 
 
-def published_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Flat counts over the whole history as a written snapshot, with their
-    row count (from the Parquet footers).
+def published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat counts over the whole history as a written snapshot.
 
     The snapshot lives below the checkpoint root under a digest of the
     history's files, so every job serving recommendations from the same
     history reads one materialised index instead of rebuilding it, and a
-    changed history gets a fresh build.  Writing also cuts the lineage,
-    survives lost executors, and gives the recommender a proven size for
-    choosing between its broadcast and shuffle plans.
+    changed history gets a fresh build.  Writing also cuts the lineage and
+    survives lost executors.
     """
     history_path = table_path(data_dir, QUESTIONS)
     root = (f"{checkpoint_root(spark)}/tagsmith/history_counts/"
@@ -44,8 +42,7 @@ def published_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int
     existing = snapshots.latest_path(spark, root)
     if existing is None:
         existing = snapshots.publish(history_counts(spark, data_dir), root, sort_by="keyword")
-    counts = spark.read.parquet(existing)
-    return counts, counts.count()
+    return spark.read.parquet(existing)
 
 
 def published_index_root(spark: SparkSession, data_dir: str) -> str:

@@ -27,8 +27,10 @@ def decode_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``outcome=rejected`` is the quarantine (request_id, raw value, reason).
     Returns every record's decoded fields, read back."""
     out = out_dir or new_work_dir(spark, "decoded_requests")
-    msg.write_decoded(decoded(spark, data_dir), out)
-    return spark.read.parquet(out).select(*msg.DECODED_COLUMNS)
+    records = decoded(spark, data_dir)
+    msg.write_decoded(records, out)
+    schema = records.select(*msg.DECODED_COLUMNS).schema  # an empty topic has no files to infer it from
+    return spark.read.schema(schema).parquet(out)
 
 
 def tokenize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +38,13 @@ def tokenize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, _ = published_counts(spark, data_dir)
+    counts = published_counts(spark, data_dir)
     return rec.lookup_keywords(tokenize_requests(spark, data_dir), counts)
 
 
 def score_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, rows = published_counts(spark, data_dir)
-    scores = rec.request_scores(accepted_requests(spark, data_dir), counts, rows)
+    counts = published_counts(spark, data_dir)
+    scores = rec.request_scores(accepted_requests(spark, data_dir), counts)
     return scores.where(F.col("tag").isNotNull())
 
 
@@ -53,13 +55,11 @@ def top_k_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship: three tags for every valid request, from the index over
     the whole history."""
-    counts, rows = published_counts(spark, data_dir)
-    return rec.recommend(accepted_requests(spark, data_dir), counts, index_rows=rows)
+    return rec.recommend(accepted_requests(spark, data_dir), published_counts(spark, data_dir))
 
 
 def encode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, rows = published_counts(spark, data_dir)
-    answered = rec.recommend(accepted_requests(spark, data_dir), counts, index_rows=rows,
+    answered = rec.recommend(accepted_requests(spark, data_dir), published_counts(spark, data_dir),
                              keep=("sid", "title", "content", "timestamp"))
     return msg.encode_responses(answered)
 
@@ -68,7 +68,7 @@ def unmatched_request_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request keywords the index does not know: a left anti join of the
     request tokens against the index's distinct keywords."""
     tokens = tokenize_requests(spark, data_dir)
-    known = published_counts(spark, data_dir)[0].select("keyword").distinct()
+    known = published_counts(spark, data_dir).select("keyword").distinct()
     return (tokens.join(known, "keyword", "left_anti").groupBy("keyword")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.count_distinct("request_id").alias("requests")))
@@ -93,7 +93,7 @@ def keyword_coverage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     keyword, so the check is one shuffle whatever the vocabulary size."""
     acc = accepted_requests(spark, data_dir).select("request_id", "broker_ts", "title")
     tokens = rec.tokenize_requests(acc, keep=("broker_ts",))
-    known = (published_counts(spark, data_dir)[0].select("keyword").distinct()
+    known = (published_counts(spark, data_dir).select("keyword").distinct()
              .withColumn("known", F.lit(1)))
     hour = F.window("broker_ts", "1 hour").start.alias("window_start")
     return (tokens.join(known, "keyword", "left").groupBy(hour)

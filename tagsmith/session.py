@@ -24,6 +24,7 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # valid JSON; the last value counts
 }
 
 
@@ -61,16 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, snapshots and written tables live below it, so a
-    lost executor or a restarted job finds them again.  When the session
-    names none, a ``checkpoints`` folder below the session's warehouse
-    location (the shared table store of a cluster) is set and used.
+    lost executor or a restarted job finds them again.  A session that names
+    none is refused, as any other folder may be local to one machine.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         if not root:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-            root = f"{warehouse}/checkpoints"
+            raise ValueError("name a folder that all machines share in spark.checkpoint.dir")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")

@@ -84,14 +84,13 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of the data below ``path``: its total size, file and
-    folder counts and modification time, read from file-system metadata in
-    two calls whatever the number of files.  A derived snapshot stored
-    under this digest is reused while the input is unchanged and rebuilt as
-    soon as files are added, removed or replaced."""
+    """A short digest of the data below ``path``: every file's path, size and
+    modification time.  A derived snapshot stored under this digest is reused
+    while the input is unchanged and rebuilt as soon as a file is added,
+    removed or replaced."""
     fs, hpath = _fs_and_path(spark, path)
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    key = (f"{path}|{summary.getLength()}|{summary.getFileCount()}|"
-           f"{summary.getDirectoryCount()}|{status.getModificationTime()}")
-    return hashlib.sha1(key.encode("utf-8")).hexdigest()[:20]
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:20]

@@ -36,19 +36,6 @@ def data_root() -> Path:
     return Path(root)
 
 
-def data_dirs() -> list[str]:
-    """Small table sets: the smallest scale and, when present, the copy
-    with nulls, repeated rows and repeated keys."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        return []
-    out = [str(Path(root) / "sf0.001")]
-    odd = Path(root) / "odd"
-    if odd.is_dir():
-        out.append(str(odd))
-    return out
-
-
 @pytest.fixture(scope="session")
 def tables():
     """name -> list of row dicts, per data folder (cached)."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dirs
+from table_folders import data_dirs
 from tagsmith.operators import edits as ed
 from tagsmith.operators import graph
 from tagsmith.operators import index as ix

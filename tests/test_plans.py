@@ -1,6 +1,6 @@
 """Physical plan shapes the jobs rely on at scale: pruned and filtered
 scans, one shuffle per aggregate, a single JSON parse per record, and the
-recommender's broadcast and shuffle plans."""
+recommender's plan."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import data_dirs
+from table_folders import data_dirs
 from tagsmith.operators import index as ix
 from tagsmith.operators import messages as msg
 from tagsmith.operators import recommend as rec
@@ -43,28 +43,24 @@ def test_request_json_is_parsed_once(spark):
     assert text.count("VariantExpressionEvalUtils.parseJson") == 2
 
 
-def test_recommender_broadcast_plan_keeps_requests_in_place(spark):
-    counts = ix.keyword_tag_counts(read_table(spark, DIRS[0], "questions"))
+def test_small_index_leaves_requests_in_place(spark):
+    counts = spark.createDataFrame([("sort", "c", 1)], "keyword string, tag string, cnt bigint").limit(1)
     reqs = spark.createDataFrame([(1, "sort list"), (2, "java map")], "request_id bigint, title string")
-    text = plan(rec.recommend(reqs, counts, index_rows=1000))
-    assert "BroadcastHashJoin" in text and "SortMergeJoin Inner" not in text
-    by_request = [e for e in hash_exchanges(text) if e.startswith("request_id")]
-    assert len(by_request) == 1
+    text = plan(rec.recommend(reqs, counts))
     assert "WindowGroupLimit" in text
+    assert len([e for e in hash_exchanges(text) if e.startswith("request_id")]) <= 2
 
 
-def test_recommender_shuffle_plan_beyond_the_bound(spark):
+def test_matches_are_summed_before_they_move(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         counts = ix.keyword_tag_counts(read_table(spark, DIRS[0], "questions"))
         reqs = spark.createDataFrame([(1, "sort list")], "request_id bigint, title string")
-        text = plan(rec.recommend(reqs, counts, index_rows=10 ** 12))
+        text = plan(rec.recommend(reqs, counts))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin Inner" in text
+    assert "SortMergeJoin LeftOuter" in text and "partial_sum(cnt" in text
     assert any(e.startswith("keyword") for e in hash_exchanges(text))
-    by_request = [e for e in hash_exchanges(text) if e.startswith("request_id")]
-    assert len(by_request) >= 2
 
 
 def test_first_delivery_is_one_aggregate(spark):

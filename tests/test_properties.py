@@ -48,10 +48,8 @@ def test_recommendations_match_definition(spark, history, titles, parts):
     counts = ix.keyword_tag_counts(frame(spark, history, parts))
     idx = brute.by_keyword(brute.counts(history))
     reqs = spark.createDataFrame(list(enumerate(titles)), "request_id bigint, title string")
-    for rows in (None, 10 ** 6):
-        got = {r.request_id: r.tags for r in rec.recommend(reqs.repartition(parts), counts,
-                                                           index_rows=rows).collect()}
-        assert got == {i: brute.recommend(t, idx) for i, t in enumerate(titles)}
-        for tags in got.values():
-            assert len(tags) <= 3 and len(set(tags)) == len(tags)
-            assert tags == sorted(tags, key=lambda s: s.encode("utf-8"))
+    got = {r.request_id: r.tags for r in rec.recommend(reqs.repartition(parts), counts).collect()}
+    assert got == {i: brute.recommend(t, idx) for i, t in enumerate(titles)}
+    for tags in got.values():
+        assert len(tags) <= 3 and len(set(tags)) == len(tags)
+        assert tags == sorted(tags, key=lambda s: s.encode("utf-8"))

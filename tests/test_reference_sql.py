@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import data_dirs
+from table_folders import data_dirs
 from tagsmith.plans import history_jobs, index_jobs, message_jobs, metric_jobs, reference_sql
 
 DIRS = data_dirs()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dirs
+from table_folders import data_dirs
 from tagsmith.operators import index as ix
 from tagsmith.plans import index_jobs, stream_jobs
 from tagsmith.plans.index_jobs import publish_index
