@@ -8,9 +8,9 @@
   in one ``applyInPandas`` task with a matrix product; each task returns
   only its top 5 per tag, and a final ranking picks the overall top 5.
   Block size bounds the memory of a task whatever the data size.
-* ``connected_components`` (and ``tag_components`` by it): pointers to smaller
-  nodes, shortened every round and checkpointed to the shared checkpoint
-  folder to cut lineage.
+* ``connected_components`` (and ``tag_components`` by it): trees of pointers to
+  smaller nodes, joined and shortened every round while the edges between them
+  fall together; checkpointed to the shared checkpoint folder to cut lineage.
 * ``tag_pagerank``: power iteration of the weighted random walk, with
   periodic checkpoints and a convergence test every few rounds.
 """
@@ -116,34 +116,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (the smallest node reachable) of every node that has
     an edge; ``edges`` are undirected pairs (src, dst) of any ordered type.
 
-    Every node points to a smaller or equal one.  Each round, edges offer the
-    other end's grandparent to a node and to its parent, and pointers are
-    shortened by half, so the rounds grow with the logarithm of the longest
-    path.  It ends when no pointer changes.  Neighbours' offers are reduced to
-    their minimum before they are shuffled, so a node may have any number.
+    Nodes form trees that point to smaller nodes.  Each round, the root of a
+    tree joins the smallest neighbour of its tree, pointers are shortened by
+    half, and edges are moved up to the nodes pointed to, where most of them
+    fall together or vanish.  It ends when no edge is left and every node points
+    to its root.  Neighbours are reduced to their minimum before they are
+    shuffled, so a node may have any number.
     """
     edges = cut_lineage(edges.select("src", "dst")
                         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    state = cut_lineage(edges.groupBy(F.col("src").alias("node"))
-                        .agg(F.min(F.least("src", "dst")).alias("parent"))
-                        .withColumn("grand", F.col("parent")))
+    trees = edges.select(F.col("src").alias("node")).distinct().withColumn("parent", F.col("node"))
     while True:
-        offers = (edges.join(state.select(F.col("node").alias("src"), "grand"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("grand").alias("offer"))
-                  .join(state, "node"))
-        parents = (offers.select(F.explode(F.array(
-            F.struct("node", F.least("offer", "grand").alias("parent")),
-            F.struct(F.col("parent").alias("node"), F.least("offer", "grand").alias("parent")))).alias("o"))
-            .select("o.*").groupBy("node").agg(F.min("parent").alias("parent")))
-        parents = cut_lineage(parents)
-        new = cut_lineage(parents.join(
-            parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand")), "parent")
-            .select("node", "parent", "grand"))
-        changed = (new.join(state.select("node", F.col("parent").alias("p"), F.col("grand").alias("g")), "node")
-                   .where((F.col("parent") != F.col("p")) | (F.col("grand") != F.col("g"))).limit(1).count())
-        state = new
-        if not changed:
-            return state.select("node", F.col("grand").alias("component"))
+        nearest = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))
+        is_root = F.col("parent") == F.col("node")
+        trees = cut_lineage(trees.join(nearest, "node", "left").select(
+            "node", F.when(is_root, F.least("node", "near")).otherwise(F.col("parent")).alias("parent")))
+        above = trees.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
+        jumped = cut_lineage(trees.join(above, "parent").select("node", "parent", "grand"))
+        trees = jumped.select("node", F.col("grand").alias("parent"))
+        up = edges.join(trees.select(F.col("node").alias("src"), F.col("parent").alias("a")), "src")
+        up = up.join(trees.select(F.col("node").alias("dst"), F.col("parent").alias("b")), "dst")
+        edges = cut_lineage(up.where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+                            .distinct())
+        if edges.isEmpty() and jumped.where(F.col("parent") != F.col("grand")).isEmpty():
+            return trees.withColumnRenamed("parent", "component")
 
 
 def tag_components(cooccurrence: DataFrame, min_shared: int = 2) -> DataFrame:
