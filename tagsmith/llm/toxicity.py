@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tagsmith.llm.blocks import documents, text_blocks
 from tagsmith.llm.quality import labelled_sample
 
-MOST_TRAINING_ROWS = 20_000
+MOST_TRAINING_ROWS = 10_000
 MOST_WORDS = 1_000
 LEAST_TEXTS = 5
 FOLDS = 5
