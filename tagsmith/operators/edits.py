@@ -65,6 +65,22 @@ def apply_tag_edits(suggestions: DataFrame, tag_edits: DataFrame) -> DataFrame:
                          F.col("n_edits").alias("edits"))
 
 
+def counts_with_feedback(counts: DataFrame, tokens: DataFrame, final: DataFrame) -> DataFrame:
+    """The keyword-tag counts with each edited request as one more example.
+
+    ``tokens`` holds the requests' keyword occurrences, ``final`` the tags that
+    users left on them.  history_cnt and edit_cnt tell the two parts of cnt.
+    """
+    examples = final.select("request_id", F.explode("tags").alias("tag")).distinct()
+    learned = (tokens.select("request_id", "keyword").join(examples, "request_id").groupBy("keyword", "tag")
+               .agg(F.count(F.lit(1)).alias("edit_cnt")))
+    both = (counts.select("keyword", "tag", F.col("cnt").alias("history_cnt"), F.lit(0).cast("bigint").alias("edit_cnt"))
+            .unionByName(learned.withColumn("history_cnt", F.lit(0).cast("bigint"))))
+    return (both.groupBy("keyword", "tag")
+            .agg(F.sum("history_cnt").alias("history_cnt"), F.sum("edit_cnt").alias("edit_cnt"))
+            .withColumn("cnt", F.col("history_cnt") + F.col("edit_cnt")))
+
+
 def merge_edit_batch(table: DataFrame | None, suggestions: DataFrame,
                      batch: DataFrame) -> DataFrame:
     """Upsert one batch of edits into the keyed table of final tags.

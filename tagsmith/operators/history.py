@@ -143,6 +143,31 @@ def question_quality_checks(questions: DataFrame) -> DataFrame:
     return report.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, rows)")
 
 
+def author_tag_moves(current: DataFrame) -> DataFrame:
+    """Which tags authors take up after which others.
+
+    Two questions in a row of one author are a step, from each tag of the
+    earlier one to each tag of the later one that the earlier one lacks.
+    Untagged questions are passed over.  Neighbours are found within an author's
+    days; only a day's first question looks back to the last of the day before
+    it, so no task needs all questions of a busy author.
+    """
+    day = ["owner_user_id", "day"]
+    asked = (current.where(F.col("owner_user_id").isNotNull() & (F.size(tag_set(F.col("tags"))) >= 1))
+             .select("owner_user_id", F.to_date("creation_date").alias("day"), "creation_date", "id",
+                     tag_set(F.col("tags")).alias("later")))
+    last = asked.groupBy(*day).agg(F.max_by("later", F.struct("creation_date", "id")).alias("last"))
+    day_before = last.select(*day, F.lag("last").over(Window.partitionBy("owner_user_id").orderBy("day")).alias("last"))
+    in_day = Window.partitionBy(*day).orderBy("creation_date", "id")
+    steps = (asked.withColumn("before", F.lag("later").over(in_day)).join(day_before, day)
+             .select("owner_user_id", "later", F.coalesce("before", "last").alias("earlier")))
+    moves = (steps.select("owner_user_id", "earlier", F.explode(F.array_except("later", "earlier")).alias("to_tag"))
+             .select("owner_user_id", F.explode("earlier").alias("from_tag"), "to_tag"))
+    return (moves.groupBy("from_tag", "to_tag", "owner_user_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_tag", "to_tag")
+            .agg(F.sum("n").cast("bigint").alias("moves"), F.count(F.lit(1)).alias("authors")))
+
+
 def owner_tag_profile(current: DataFrame, k: int = 3) -> DataFrame:
     """Per author: question count and the k tags on most of their questions.
 

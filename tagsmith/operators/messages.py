@@ -27,15 +27,18 @@ from tagsmith.functions.messages import (
 DECODED_COLUMNS = ("request_id", "sid", "title", "content", "tags", "sent_us", "error")
 
 
-def decode_messages(requests: DataFrame) -> DataFrame:
+ENVELOPE = ("request_id", "broker_ts", "key")
+
+
+def decode_messages(requests: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> DataFrame:
     """Every request record with its decoded message fields.
 
-    Besides the decoded columns this keeps what later steps need from the
-    envelope: broker_ts, key, the raw value, the raw timestamp (a VARIANT, so
+    Besides the decoded columns this keeps what later steps need: the columns
+    ``keep`` of the envelope, the raw value, the raw timestamp (a VARIANT, so
     responses can echo it unchanged), and msg_id and msg_sent_us, the
     replayed question id and send time of any record that is a JSON object.
     """
-    envelope = [c for c in ("request_id", "broker_ts", "key", "value") if c in requests.columns]
+    envelope = [c for c in (*keep, "value") if c in requests.columns]
     inner = F.when(F.schema_of_variant("outer") == F.lit("STRING"), in_brackets(F.col("text")))
     parsed = (requests.select(*envelope, in_brackets(F.col("value")).alias("items"))
               .select(*envelope, only_item(F.col("items")).alias("outer"))
@@ -121,6 +124,17 @@ def route_by_session(responses: DataFrame) -> DataFrame:
     return p.select("delivery_id", field_text(F.col("doc"), "sid").alias("sid"), tags.alias("tags"))
 
 
+def session_answers(responses: DataFrame) -> DataFrame:
+    """Each response with the sid, title and tags of its value in place of the
+    value; no tags give an empty array, a value that is no JSON object no sid."""
+    doc, others = F.col("doc"), [c for c in responses.columns if c != "value"]
+    parsed = responses.select(*others, in_brackets(F.col("value")).alias("items")).select(
+        *others, only_item(F.col("items")).alias("doc"))
+    sid = F.when(is_json_object(doc), field_text(doc, "sid"))
+    tags = F.coalesce(F.try_variant_get(doc, "$.tags", "array<string>"), F.array().cast("array<string>"))
+    return parsed.select(*others, sid.alias("sid"), field_text(doc, "title").alias("title"), tags.alias("tags"))
+
+
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per response record (topic, partition, offset): its earliest
     delivery (ties: smallest delivery_id) and how many deliveries it had.

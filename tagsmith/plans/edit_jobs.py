@@ -10,7 +10,7 @@ from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
 from tagsmith.plans.index_jobs import published_counts
 from tagsmith.plans.recommend_jobs import accepted_requests
-from tagsmith.session import cut_lineage
+from tagsmith.session import cut_lineage, new_work_dir
 from tagsmith.sources import snapshots
 from tagsmith.sources.tables import TAG_EDITS
 
@@ -31,6 +31,16 @@ def apply_tag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ed.apply_tag_edits(edited_suggestions(spark, data_dir), load(spark, data_dir, TAG_EDITS))
 
 
+def retrain_from_edits(spark: SparkSession, data_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """Publish the index counts with users' final tags fed back, as a new
+    complete snapshot.  It starts from the history's counts every time, so a
+    rerun counts no edit twice."""
+    tokens = rec.tokenize_requests(edited_requests(spark, data_dir))
+    counts = ed.counts_with_feedback(published_counts(spark, data_dir), tokens, apply_tag_edits(spark, data_dir))
+    root = snapshot_root or new_work_dir(spark, "retrained_counts")
+    return spark.read.parquet(snapshots.publish(counts, root, sort_by="keyword"))
+
+
 def suggestion_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     suggestions = cut_lineage(edited_suggestions(spark, data_dir))
     final = ed.apply_tag_edits(suggestions, load(spark, data_dir, TAG_EDITS))

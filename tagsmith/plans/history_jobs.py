@@ -55,6 +55,10 @@ def owner_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.owner_tag_profile(_current(spark, data_dir, "tags", "owner_user_id"))
 
 
+def author_tag_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.author_tag_moves(_current(spark, data_dir, "tags", "creation_date", "owner_user_id"))
+
+
 def backfill_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest three tags for every question whose current row has no tags,
     from the index over the whole history; written as a table keyed by id."""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagsmith.operators import messages as msg
 from tagsmith.operators import metrics as mt
+from tagsmith.operators import replies
 from tagsmith.plans.common import load
 from tagsmith.plans.recommend_jobs import accepted_requests, decoded
-from tagsmith.sources.tables import RESPONSES, SEND_LOG, TAG_EDITS
+from tagsmith.sources.tables import REPLY_LOG, RESPONSES, SEND_LOG, TAG_EDITS
 
 
 def _chunks(spark: SparkSession) -> int:
@@ -44,6 +45,11 @@ def replay_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                     message_latency(spark, data_dir))
 
 
+def audit_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replies.audit_replies(accepted_requests(spark, data_dir), load(spark, data_dir, REPLY_LOG),
+                                 load(spark, data_dir, RESPONSES))
+
+
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.session_activity(accepted_requests(spark, data_dir),
                                load(spark, data_dir, TAG_EDITS))

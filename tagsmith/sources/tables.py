@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 QUESTIONS = "questions"
 REQUESTS = "requests"
 RESPONSES = "responses"
+REPLY_LOG = "reply_log"
 SEND_LOG = "send_log"
 TAG_EDITS = "tag_edits"
 STORE_DUMP = "store_dump"
@@ -29,6 +30,8 @@ SCHEMAS = {
                "broker_ts timestamp, key string, value string"),
     RESPONSES: ("delivery_id bigint, consumer int, topic string, partition int, offset bigint, "
                 "received_at timestamp, value string"),
+    REPLY_LOG: ("reply_id bigint, request_id bigint, topic string, partition int, offset bigint, "
+                "replied_at timestamp"),
     SEND_LOG: "send_id bigint, producer int, question_id bigint, sent_at timestamp, payload_bytes int",
     TAG_EDITS: ("edit_id bigint, request_id bigint, sid string, removed array<string>, "
                 "added array<string>, edited_at timestamp"),

@@ -183,6 +183,31 @@ def trending_keywords(partials: DataFrame) -> DataFrame:
                  F.sum("requests").cast("bigint").alias("requests")))
 
 
+ANSWER_PARTIAL_SCHEMA = ("topic string, partition int, offset bigint, received_at timestamp, "
+                         "delivery_id bigint, sid string, title string, tags array<string>")
+
+
+def answer_partials(responses: DataFrame) -> DataFrame:
+    """The first delivery of each response record in one batch: what it
+    answered to which session (a null sid: to none)."""
+    first = F.min_by("value", F.struct("received_at", "delivery_id"))
+    records = (responses.groupBy("topic", "partition", "offset")
+               .agg(first.alias("value"), F.min(F.struct("received_at", "delivery_id")).alias("f"))
+               .select("topic", "partition", "offset", "f.*", "value"))
+    return msg.session_answers(records)
+
+
+def current_session_tags(partials: DataFrame) -> DataFrame:
+    """The newest answer of each session.  A record delivered in several batches
+    counts by its first delivery."""
+    answer = F.struct("received_at", "delivery_id", "sid", "title", "tags")
+    first = (partials.groupBy("topic", "partition", "offset")
+             .agg(F.min_by(answer, F.struct("received_at", "delivery_id")).alias("a")).select("a.*"))
+    return (first.where(F.col("sid").isNotNull()).groupBy("sid")
+            .agg(F.max_by(F.struct("title", "tags", "received_at"), F.struct("received_at", "delivery_id")).alias("a"))
+            .select("sid", "a.*"))
+
+
 def start_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame],
                    sink: CommittedBatchSink, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
