@@ -68,6 +68,14 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
+def unmix(keys: np.ndarray) -> np.ndarray:
+    """The keys that ``mix`` scrambled."""
+    for shift, factor in ((31, 0x94D049BB133111EB), (27, 0xBF58476D1CE4E5B9), (30, 1)):
+        keys = keys ^ (keys >> np.uint64(shift)) ^ (keys >> np.uint64(2 * shift))
+        keys = keys * np.uint64(pow(factor, -1, 1 << 64))
+    return keys
+
+
 def bucket_bits(docs: DataFrame, bytes_per_bucket: int = 8 << 20) -> int:
     """Bits of a key that name its bucket, so that the work on one bucket stays
     the same size however large the corpus is (at least 64 buckets)."""

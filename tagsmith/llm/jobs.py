@@ -87,7 +87,7 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document; a seventh is held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    scores = language_model.score_texts(docs, language_model.BigramModel(docs.where(~in_fold(2, 7))))
+    scores = language_model.score_texts(docs, language_model.NGramModel(docs.where(~in_fold(2, 7))))
     return scores.select("doc_id", in_fold(2, 7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 

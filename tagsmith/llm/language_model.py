@@ -1,22 +1,26 @@
-"""Scoring texts by an interpolated, modified Kneser-Ney bigram model.
+"""Scoring texts by an interpolated, modified Kneser-Ney n-gram model.
 
 Words are runs of anything but ASCII white space, A-Z in lower case; every
 document ends with one more token, which also stands before its first word.
-Spark counts words and word pairs; the model is four sorted hash arrays in the
-shared folder that the scoring tasks map into memory:
-
-    words      hash of the word, count
-    followers  per word: pairs it starts, and the discounted mass they leave
-    arrivals   per word: distinct words it follows
-    pairs      both words' positions in ``words``, count
-
-A common word is no hot spot: tasks count their pairs before the exchange, so a
-bucket gets each pair once per task.
+Spark counts words and the longest n-grams, triples by default, and derives the
+shorter ones from these.  The model is sorted hash arrays in the shared folder
+that the scoring tasks map into memory:
+
+    words     hash of the word, count
+    arrivals  per word: distinct words it follows
+    grams     per length from 2: the n-grams and their counts; shorter ones than
+              the longest count the distinct words before them
+    contexts  per length: total of the n-grams that a context starts, and the
+              discounted mass they leave
+
+A common word is no hot spot: tasks count their n-grams before the exchange, so
+a bucket gets each one once per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -24,14 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh64_intdigest
 
-from tagsmith.llm.arrays import HashArray, build_hash_array
-from tagsmith.llm.blocks import PACKED, bucket_bits, count_sorted, documents, pack, text_blocks, unpack
+from tagsmith.llm.arrays import SHARD, HashArray, build_hash_array, write_file
+from tagsmith.llm.blocks import (PACKED, bucket_bits, count_sorted, documents, mix, pack, text_blocks, unmix,
+                                 unpack)
 from tagsmith.session import new_work_dir
 
 END = np.uint64(xxh64_intdigest(b""))  # no word is empty
 RUN_TOKENS = 3_000_000
 SPREAD = np.uint64(0x9E3779B1)  # odd: multiplying by it reorders the 32-bit numbers
 LOW = np.uint64(0xFFFFFFFF)
+FREE_EXCHANGES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BACK = np.uint64(pow(int(SPREAD), -1, 1 << 32))
 SCORES = ("doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -45,10 +52,37 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.cumsum(sizes) - sizes
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Keys of word pairs: all pairs that a word starts lie together, and words
-    are spread over the buckets."""
-    return (first.astype(np.uint64) * SPREAD & LOW) << np.uint64(32) | second.astype(np.uint64)
+def context_keys(context: list[np.ndarray]) -> np.ndarray:
+    """Keys of contexts, given as columns of word positions, the farthest word
+    first.  An n-gram's key is its context's key XOR its last word, so all that
+    follows a context lies together, and contexts are spread over the buckets."""
+    keys = (context[0].astype(np.uint64) * SPREAD & LOW) << np.uint64(32)
+    for word in context[1:]:
+        keys = mix(keys ^ word.astype(np.uint64))
+    return keys
+
+
+def gram_words(keys: np.ndarray, rest: list[np.ndarray]) -> list[np.ndarray]:
+    """The words of n-grams, from their keys and their words after the second."""
+    for word in reversed(rest):
+        keys = unmix(keys ^ word)
+    return [(keys >> np.uint64(32)) * BACK & LOW, keys & LOW, *rest]
+
+
+def windows(ids: np.ndarray, starts: np.ndarray, order: int, end: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For every token the words before it, the farthest first, and its place in
+    its text; ``end`` stands for what would lie before the text."""
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    return [np.where(place < k, end, np.roll(ids, k)) for k in range(order - 1, 0, -1)], place
+
+
+def merge_grams(keys: np.ndarray, rest: list[np.ndarray], counts: np.ndarray) -> tuple:
+    """Distinct n-grams in the order of their keys, with their total counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return (keys[starts], [r[order[starts]] for r in rest],
+            np.add.reduceat(counts[order], starts) if len(keys) else counts)
 
 
 def discounts(times: np.ndarray) -> np.ndarray:
@@ -65,59 +99,69 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return out
 
 
+def _runs(batches: Iterator[pa.RecordBatch], columns_of) -> Iterator[list[np.ndarray]]:
+    """The columns made of the texts' tokens, in runs of bounded length."""
+    held, size = [], 0
+    for _, texts in text_blocks(batches):
+        held.append(columns_of(*token_hashes(texts)))
+        size += len(held[-1][0])
+        if size > RUN_TOKENS:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+            held, size = [], 0
+    if size:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
+
+
 def _times(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist() + [int(counts.sum())]
 
 
-class BigramModel:
-    """Trained on (doc_id, text) rows; see the module."""
+@contextmanager
+def exchanges_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the exchanged data of each query made here when it ends; the
+    counts are written by then, and the exchanges are as large as they are."""
+    before = spark.conf.get(FREE_EXCHANGES)
+    spark.conf.set(FREE_EXCHANGES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_EXCHANGES, before)
+
 
-    def __init__(self, docs: DataFrame):
+class NGramModel:
+    """Trained on (doc_id, text) rows; see the module.  ``order`` is the length
+    of the longest n-grams, 2 or more."""
+
+    def __init__(self, docs: DataFrame, order: int = 3):
+        if order < 2:
+            raise ValueError("the order must be at least 2")
         docs = documents(docs)
-        spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "language-model")
-        self.bits = bits = bucket_bits(docs)
-        self.words = self._count_words(docs, folder)
+        spark = docs.sparkSession
+        self.folder = new_work_dir(spark, "language-model")
+        self.order, self.bits = order, bucket_bits(docs)
+        with exchanges_freed(spark):
+            self._count(spark, docs)
+
+    def _count(self, spark: SparkSession, docs: DataFrame) -> None:
+        self.words = self._count_words(docs)
         if len(self.words) > LOW:
             raise ValueError("more than 2^32 distinct words")
         self.tokens = int(self.words.stats[4])
         self.end = self.words.find(np.array([END]))[0]
-        self.pairs = self._count_pairs(docs, folder)
-        self.pair_loss = discounts(self.pairs.stats)
-        self.id_bits = max(bits, int(len(self.words)).bit_length())
-        self.followers = self._per_word(spark, folder, {"key": "u8", "total": "u8", "left": "f8"}, self._followed)
-        self.arrivals = self._per_word(spark, folder, {"key": "u8", "count": "u4"}, self._arrived)
+        self.grams = {self.order: self._collect(self._longest(docs), self.order)}
+        for n in range(self.order - 1, 1, -1):
+            self.grams[n] = self._collect(self._each_shard(spark, n + 1, self._shorter(), PACKED), n)
+        self.loss = {n: discounts(grams.stats) for n, grams in self.grams.items()}
+        self.contexts = {n: self._contexts(spark, n) for n in self.grams}
+        self.arrivals = self._arrivals(spark)
         self.word_loss = discounts(self.arrivals.stats)
 
-    def _count_words(self, docs: DataFrame, folder: str) -> HashArray:
-        return self._count(docs, folder, lambda hashes, starts: hashes)
-
-    def _count_pairs(self, docs: DataFrame, folder: str) -> HashArray:
-        words, end = self.words, self.end
-
-        def keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-            distinct, place = np.unique(hashes, return_inverse=True)
-            ids = words.find(distinct)[place]
-            before = np.roll(ids, 1)
-            before[starts] = end
-            return pair_keys(before, ids)
-
-        return self._count(docs, folder, keys)
-
-    def _count(self, docs: DataFrame, folder: str, keys_of) -> HashArray:
-        """Distinct keys of all texts with their counts."""
+    def _count_words(self, docs: DataFrame) -> HashArray:
         bits = self.bits
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, size = [], 0
-            for _, texts in text_blocks(batches):
-                held.append(keys_of(*token_hashes(texts)))
-                size += len(held[-1])
-                if size > RUN_TOKENS:
-                    keys, counts = count_sorted(np.concatenate(held))
-                    yield from pack(keys, bits, counts.astype(np.uint32))
-                    held, size = [], 0
-            if size:
-                keys, counts = count_sorted(np.concatenate(held))
+            for hashes, in _runs(batches, lambda hashes, starts: [hashes]):
+                keys, counts = count_sorted(hashes)
                 yield from pack(keys, bits, counts.astype(np.uint32))
 
         def total(payloads: list[bytes]) -> tuple:
@@ -125,74 +169,139 @@ class BigramModel:
             keys, counts = count_sorted(keys, counts.astype(np.uint64))
             return (keys, counts), _times(counts.astype(np.int64))
 
-        return build_hash_array(docs.mapInArrow(emit, PACKED), bits, folder, {"key": "u8", "count": "u8"}, total)
+        return build_hash_array(docs.mapInArrow(emit, PACKED), bits, self.folder, {"key": "u8", "count": "u8"}, total)
+
+    def _longest(self, docs: DataFrame) -> DataFrame:
+        """Packed n-grams of the highest order, counted within each task."""
+        words, end, order, bits = self.words, self.end, self.order, self.bits
+
+        def grams(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+            distinct, place = np.unique(hashes, return_inverse=True)
+            ids = words.find(distinct)[place]
+            context, _ = windows(ids, starts, order, end)
+            return [context_keys(context) ^ ids.astype(np.uint64),
+                    *(w.astype(np.uint32) for w in [*context, ids][2:])]
+
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, *rest in _runs(batches, grams):
+                keys, rest, counts = merge_grams(keys, rest, np.ones(len(keys), np.uint32))
+                yield from pack(keys, bits, *rest, counts.astype("f4"))
+
+        return docs.mapInArrow(emit, PACKED)
 
-    def _followed(self, keys: np.ndarray, counts: np.ndarray) -> tuple:
-        """Per first word: its pairs' total and what their discounts leave."""
-        first, loss = keys >> np.uint64(32), self.pair_loss[np.minimum(counts, 3)]
-        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-        back = np.uint64(pow(int(SPREAD), -1, 1 << 32))
-        return first[starts] * back & LOW, np.add.reduceat(counts, starts), np.add.reduceat(loss, starts)
+    def _collect(self, packed: DataFrame, n: int) -> HashArray:
+        """Distinct n-grams with their counts.  Those that begin before the token
+        in front of a text only carry the counts of shorter ones."""
+        rest, end = {f"word{k}": "u4" for k in range(3, n + 1)}, self.end
 
-    def _arrived(self, keys: np.ndarray, counts: np.ndarray) -> tuple:
-        """Per second word: how many words it follows."""
-        words, times = count_sorted(keys & LOW)
-        return words, times.astype(np.uint32)
+        def total(payloads: list[bytes]) -> tuple:
+            keys, *words, counts = unpack(payloads, "u8", *rest.values(), "f4")
+            keys, words, counts = merge_grams(keys, words, counts.astype(float))
+            first, second, *_ = gram_words(keys, words)
+            own = (first != end) | (second != end) | (n == 2)
+            return (keys, *words, counts), _times(counts[own].astype(np.int64))
+
+        # Four bytes hold a count exactly up to 2^24 and then to seven digits.
+        return build_hash_array(packed, self.bits, self.folder, {"key": "u8", **rest, "count": "f4"}, total)
 
-    def _per_word(self, spark: SparkSession, folder: str, types: dict[str, str], part_of) -> HashArray:
-        """A value for every word, in the order of ``words``, from the pairs' shards."""
-        pairs, bits, shift = self.pairs, self.bits, np.uint64(64 - self.id_bits)
+    def _each_shard(self, spark: SparkSession, n: int, rows_of, schema: str) -> DataFrame:
+        """What ``rows_of`` yields for the number, keys, later words and counts of
+        each shard of n-grams."""
+        grams = self.grams[n]
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for k in batch.column("id").to_pylist():
-                    words, *values = part_of(pairs.column(k, "key"), pairs.column(k, "count"))
-                    order = np.argsort(words)
-                    yield from pack(words[order] << shift, bits, *(v[order] for v in values))
+                    keys, *rest, counts = (grams.column(k, c) for c in grams.types)
+                    yield from rows_of(k, keys, rest, counts)
+
+        shards = max(1, len(grams.shards))
+        return spark.range(0, len(grams.shards), 1, shards).mapInArrow(emit, schema)
+
+    def _shorter(self):
+        """Packed n-grams without their first words, counted by how many different
+        words come before; at the start of a text, by how often they occur."""
+        end, bits = self.end, self.bits
+
+        def rows(_, keys: np.ndarray, rest: list, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            words = gram_words(keys, rest)[1:]
+            counts = np.where(words[0] == end, counts, 1.0)
+            keys = context_keys(words[:-1]) ^ words[-1]
+            keys, rest, counts = merge_grams(keys, words[2:], counts)
+            yield from pack(keys, bits, *rest, counts.astype("f4"))
+
+        return rows
+
+    def _contexts(self, spark: SparkSession, n: int) -> HashArray:
+        """Per context of n-grams: their total, and what their discounts leave.  A
+        context's n-grams are all in one shard, so nothing is exchanged."""
+        loss, folder, types = self.loss[n], self.folder, {"key": "u8", "total": "f4", "left": "f4"}
+        buckets = [s[0] for s in self.grams[n].shards]
+
+        def rows(k: int, keys: np.ndarray, rest: list, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            keys = keys ^ (rest[-1] if rest else keys & LOW)
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[order].astype(float)
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            left = np.add.reduceat(loss[np.minimum(counts, 3).astype(int)], starts)
+            path = write_file(folder, [keys[starts], np.add.reduceat(counts, starts).astype("f4"), left.astype("f4")])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([buckets[k]], pa.int32()), pa.array([path]), pa.array([len(starts)], pa.int64()),
+                 pa.array([[]], pa.list_(pa.int64()))], ["bucket", "path", "n", "stats"])
+
+        return HashArray(self.bits, [tuple(s) for s in self._each_shard(spark, n, rows, SHARD).collect()], types)
+
+    def _arrivals(self, spark: SparkSession) -> HashArray:
+        """How many different words each word follows, in the order of ``words``."""
+        bits = self.bits
+        shift = np.uint64(64 - max(bits, int(len(self.words)).bit_length()))
+
+        def rows(_, keys: np.ndarray, rest: list, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            words, times = count_sorted(keys & LOW)
+            yield from pack(words << shift, bits, times.astype(np.uint32))
 
         def total(payloads: list[bytes]) -> tuple:
-            keys, *columns = unpack(payloads, *types.values())
-            sums = [count_sorted(keys, c) for c in columns]
-            return (sums[0][0], *(s[1] for s in sums)), _times(sums[0][1].astype(np.int64))
+            keys, counts = count_sorted(*unpack(payloads, "u8", "u4"))
+            return (keys, counts), _times(counts.astype(np.int64))
 
-        shards = spark.range(0, len(pairs.shards), 1, max(1, len(pairs.shards)))
-        return build_hash_array(shards.mapInArrow(emit, PACKED), bits, folder, types, total)
+        return build_hash_array(self._each_shard(spark, 2, rows, PACKED), bits, self.folder,
+                                {"key": "u8", "count": "u4"}, total)
 
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token: log10 of its probability after the token before it, and
+        """Per token: log10 of its probability after the tokens before it, and
         its count in training."""
         distinct, place = np.unique(hashes, return_inverse=True)
         ids = self.words.find(distinct)
         known = ids >= 0
-        counts, total = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-        alone, left = np.zeros(len(ids)), np.zeros(len(ids))
-        spare = 1.0
+        counts, alone, spare = np.zeros(len(ids), np.int64), np.zeros(len(ids)), 1.0
         if self.tokens:
+            n_pairs = len(self.grams[2])
             counts[known] = self.words.take("count", ids[known])
-            total[known] = self.followers.take("total", ids[known])
-            left[known] = self.followers.take("left", ids[known])
             arrivals = self.arrivals.take("count", ids[known]).astype(np.int64)
             once, twice = self.arrivals.stats[:2]
-            spare = float(self.word_loss[1:] @ [once, twice, len(self.words) - once - twice]) / len(self.pairs)
-            alone[known] = (arrivals - self.word_loss[np.minimum(arrivals, 3)]) / len(self.pairs)
+            spare = float(self.word_loss[1:] @ [once, twice, len(self.words) - once - twice]) / n_pairs
+            alone[known] = (arrivals - self.word_loss[np.minimum(arrivals, 3)]) / n_pairs
         alone += spare / (len(self.words) + 1)
-        if not self.tokens:
-            return np.log10(alone[place]), counts[place]
-        before = np.roll(place, 1)
-        end = np.searchsorted(distinct, END)  # every text has it
-        before[starts] = end
         chance = alone[place]
-        rows = np.flatnonzero(known[before])
-        after, first = place[rows], before[rows]
-        both = known[after]
-        seen = np.zeros(len(rows), np.int64)
-        found = self.pairs.find(pair_keys(ids[first[both]], ids[after[both]]))
-        seen[np.flatnonzero(both)[found >= 0]] = self.pairs.take("count", found[found >= 0])
-        chance[rows] = (seen - self.pair_loss[np.minimum(seen, 3)] + left[first] * alone[after]) / total[first]
+        if self.tokens:
+            ids = ids[place]
+            before, at = windows(ids, starts, self.order, self.end)
+            rows = np.arange(len(ids))  # tokens whose context was seen
+            for n in range(2, self.order + 1):
+                rows = rows[(at[rows] >= n - 2) & (before[1 - n][rows] >= 0)]
+                keys = context_keys([w[rows] for w in before[1 - n:]])
+                context = self.contexts[n].find(keys)
+                seen = context >= 0
+                rows, keys, context = rows[seen], keys[seen], context[seen]
+                times, after = np.zeros(len(rows)), np.flatnonzero(ids[rows] >= 0)
+                found = self.grams[n].find(keys[after] ^ ids[rows[after]].astype(np.uint64))
+                times[after[found >= 0]] = self.grams[n].take("count", found[found >= 0])
+                total, left = (self.contexts[n].take(c, context).astype(float) for c in ("total", "left"))
+                chance[rows] = (times - self.loss[n][np.minimum(times, 3).astype(int)] + left * chance[rows]) / total
         return np.log10(chance), counts[place]
 
 
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NGramModel) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability under add-one word counts) and score (under
     the model; the perplexity is 10 ** (-score / n_tokens)).  A null or empty

@@ -247,7 +247,7 @@ def test_source_mixing(spark, empty):
 
 def test_language_model(spark, docs, texts, empty):
     held_out = docs.where("doc_id % 5 = 0")
-    model = language_model.BigramModel(docs.where("doc_id % 5 != 0"))
+    model = language_model.NGramModel(docs.where("doc_id % 5 != 0"), order=2)
     found = by_id(language_model.score_texts(docs, model))
     tokens = {i: [*t.lower().split(), b""] for i, t in texts.items()}
     pairs = Counter(p for i, t in tokens.items() if i % 5 for p in zip([b"", *t], t, strict=False))
@@ -285,10 +285,47 @@ def test_language_model(spark, docs, texts, empty):
         assert row.score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip([b"", *t], t, strict=False)))
     assert sum(found[r.doc_id].score for r in held_out.collect()) > sum(
         found[r.doc_id].base_score for r in held_out.collect())
-    untrained = language_model.score_texts(docs, language_model.BigramModel(empty)).collect()
+    untrained = language_model.score_texts(docs, language_model.NGramModel(empty)).collect()
     assert {(r.n_known, r.base_score, r.score) for r in untrained} == {(0, 0.0, 0.0)}
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_language_model_uses_longer_contexts(spark, docs, texts, order):
+    model = language_model.NGramModel(docs.where("doc_id % 5 != 0"), order)
+    found = by_id(language_model.score_texts(docs, model))
+    tokens = {i: [b"", *t.lower().split(), b""] for i, t in texts.items()}
+    # Occurrences of all n-grams; the token in front of a text starts the first ones.
+    seen = {n: Counter(tuple(t[k:k + n]) for i, t in tokens.items() if i % 5 for k in range(len(t) - n + 1))
+            for n in range(1, order + 1)}
+    counts = {order: seen[order]}
+    for n in range(1, order):
+        counts[n] = Counter(g[1:] for g in seen[n + 1])
+        if n > 1:  # nothing comes before the start of a text
+            firsts = Counter(tuple(t[:n]) for i, t in tokens.items() if i % 5 and len(t) >= n)
+            counts[n].update(firsts)
+    loss, after = {}, defaultdict(list)
+    for n, grams in counts.items():
+        times = Counter(grams.values())
+        loss[n] = language_model.discounts([times[k] for k in range(1, 5)])
+        for g, c in grams.items():
+            after[g[:-1]].append(c)
+
+    @lru_cache(maxsize=None)
+    def chance(context, word):
+        own = after.get(context)
+        if own is None:
+            return chance(context[1:], word)
+        n, d = counts[len(context) + 1][*context, word], loss[len(context) + 1]
+        lower = chance(context[1:], word) if context else 1 / (len(counts[1]) + 1)
+        return (n - d[min(n, 3)] + sum(d[min(c, 3)] for c in own) * lower) / sum(own)
+
+    for context in [(b"",), *list(after)[::97]]:
+        assert sum(chance(context, w) for w, in [*counts[1], (b"never seen",)]) == pytest.approx(1)
+    for i, t in tokens.items():
+        expected = sum(math.log10(chance(tuple(t[max(0, k - order + 1):k]), t[k])) for k in range(1, len(t)))
+        assert found[i].score == pytest.approx(expected), t
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(20, 16))[rng.integers(0, 20, 1500)] + rng.normal(size=(1500, 16)) * 0.3
