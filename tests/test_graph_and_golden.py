@@ -311,6 +311,20 @@ def test_question_clusters_separate_obvious_groups(spark):
     assert len(a) == 1 and len(b) == 1 and a != b
 
 
+def test_question_clusters_tell_all_terms_apart(spark):
+    from tagsmith.operators.learn import cluster_questions, question_vectors
+    # Made-up words; the two have the same hash modulo 32,768.
+    rows = [(i, "word260" if i < 10 else "word380", None) for i in range(20)] + [(20, None, None)]
+    cur = spark.createDataFrame(rows, "id bigint, title string, tags string")
+    got = {r.id: r.cluster for r in cluster_questions(cur.where("id < 20"), k=2).collect()}
+    assert len(got) == 20
+    assert len({got[i] for i in range(10)}) == len({got[i] for i in range(10, 20)}) == 1 and got[0] != got[10]
+    vectors = {r.id: r.tfidf for r in question_vectors(cur).collect()}
+    assert vectors[0].toArray().tolist() == pytest.approx([math.log(22 / 11), 0])
+    assert vectors[10].toArray().tolist() == pytest.approx([0, math.log(22 / 11)])
+    assert vectors[20].numNonzeros() == 0
+
+
 def test_routing_keeps_each_session_in_one_destination(spark, tmp_path):
     # Session ids and tags below are made up for the test.
     rows = [(i, f"s{i % 5}" if i % 7 else None, ["t"]) for i in range(60)]
