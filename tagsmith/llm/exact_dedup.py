@@ -140,12 +140,17 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     hits = SnapshotFilters(old_groups).screen(new_groups)
     pairs = cut_lineage(old_groups.select("digest", F.col("keep_id").alias("old_id"), F.col("n").alias("old_n"))
                         .join(hits.withColumnsRenamed({"keep_id": "new_id", "n": "new_n"}), "digest"))
-    # The texts of both sides' representatives, and of no other rows, meet.
+    # The texts of both sides' representatives, and of no other rows, meet; a
+    # group of null ids alone is represented by a null.
     repeated = SnapshotFilters(pairs)
-    old_text = (repeated.screen(old).withColumnsRenamed({"doc_id": "old_id", "text": "old_text"})
-                .join(pairs, ["old_id", "digest"]).dropDuplicates(["digest"]))
-    new_text = (repeated.screen(new).select(F.col("doc_id").alias("new_id"), "digest", F.col("text").alias("new_text"))
-                .join(pairs.select("new_id", "digest"), ["new_id", "digest"]).dropDuplicates(["digest"]))
+
+    def texts(rows: DataFrame, side: str, groups: DataFrame) -> DataFrame:
+        return (repeated.screen(rows).select("doc_id", "digest", F.col("text").alias(f"{side}_text"))
+                .join(groups.withColumnRenamed("digest", "d"),
+                      (F.col("digest") == F.col("d")) & F.col("doc_id").eqNullSafe(F.col(f"{side}_id")))
+                .drop("doc_id", "d").dropDuplicates(["digest"]))
+
+    old_text, new_text = texts(old, "old", pairs), texts(new, "new", pairs.select("new_id", "digest"))
     same = cut_lineage(old_text.join(new_text.drop("new_id"), "digest").where(F.col("old_text") == F.col("new_text"))
                        .select("digest", F.greatest("old_id", "new_id").alias("all_id"),
                                (F.col("old_n") + F.col("new_n")).alias("all_n")))

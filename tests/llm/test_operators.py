@@ -164,6 +164,16 @@ def test_exact_duplicates(docs, texts, empty):
             assert found[i][1:] == (keep, len(groups[text]), keep == i, hashlib.sha256(text).hexdigest())
 
 
+def test_exact_duplicates_of_rows_without_an_id(spark):
+    snapshot = spark.createDataFrame([(None, "a"), (None, "b"), (None, "c"), (3, "d")], "doc_id long, text string")
+    batch = spark.createDataFrame([(7, "a"), (None, "b"), (8, "e"), (None, "d")], "doc_id long, text string")
+    found = exact_dedup.exact_duplicates(snapshot, batch).collect()
+    names = {hashlib.sha256(t.encode()).hexdigest(): t for t in "abcde"}
+    assert Counter((names[r.text_sha256], *r[:4]) for r in found) == Counter([
+        ("a", None, 7, 2, False), ("a", 7, 7, 2, True), ("b", None, None, 2, True), ("b", None, None, 2, True),
+        ("c", None, None, 1, True), ("d", 3, 3, 2, True), ("d", None, 3, 2, False), ("e", 8, 8, 1, True)])
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 50, 5000, 60_000])
 def test_fuse_filter(n):
     keys = np.unique(np.random.default_rng(n).integers(0, 1 << 63, 2 * n).astype(np.uint64))
