@@ -5,7 +5,9 @@ those closest to 1 (in relative entropy) that give each source its target of
 words without changing its mean document length.  They have the form
 ``exp(a + b * length)`` with a pair (a, b) for each source, the solution of a
 convex dual problem.  Newton steps find it: each is one aggregation over the
-documents, followed by a two-by-two solution per source in columns.
+documents, followed by a two-by-two solution per source in columns.  As the mean
+length is to stay what it is, b is 0: all documents of a source have the same
+rate, its target over its size.
 
 Rates become whole copies by a fixed random number per document.  In a random
 part of each source, about 4,096 documents, the copies are chosen one after
