@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tagsmith.llm.blocks import documents, text_blocks
 from tagsmith.llm.quality import labelled_sample
+from tagsmith.session import cut_lineage
 
-MOST_TRAINING_ROWS = 10_000
+MOST_TRAINING_ROWS = 20_000
 MOST_WORDS = 1_000
 LEAST_TEXTS = 5
 FOLDS = 5
@@ -110,21 +111,47 @@ class ClassifierChain:
         return 1 / (1 + np.exp(-odds))
 
 
+def telling_words(rows: DataFrame, n_categories: int) -> set[bytes]:
+    """The words that a chain trained on these rows (y, words) can choose, counted
+    and ranked in Spark."""
+    ones = [F.sum(F.col("y")[k]).alias(f"ones{k}") for k in range(n_categories)]
+    total, *positive = rows.agg(F.count(F.lit(1)), *ones).first()
+    counts = cut_lineage(rows.select("y", F.explode("words").alias("word")).groupBy("word")
+                         .agg(F.count(F.lit(1)).alias("n"), *ones).where(F.col("n") >= LEAST_TEXTS))
+    found = set()
+    for k, here in enumerate(positive):
+        if here and here < total:
+            share = here / total
+            worth = (F.col(f"ones{k}") - F.col("n") * share) ** 2 / (F.col("n") * share * (1 - share))
+            best = counts.orderBy(worth.desc(), "word").limit(MOST_WORDS // n_categories)
+            found.update(bytes(r.word) for r in best.select("word").collect())
+    return found
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str],
                    most_rows: int = MOST_TRAINING_ROWS) -> ClassifierChain:
     """Fit on labels (doc_id and a 0/1 column for each category, in the order of
     the chain).  Rows with nulls are left out; without labels every text scores
-    one half.  At most ``most_rows`` texts are used; the driver receives their
-    distinct words."""
+    one half.  At most ``most_rows`` texts are used; the driver receives
+    those of their words that the chain can choose."""
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
             found = pa.array([sorted(words_of(t)) for t in texts], pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch.column("y"), found], ["y", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("y"), found],
+                                             ["doc_id", "y", "words"])
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [[w for w in t if w in telling] for t in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("y"),
+                                              pa.array(kept, pa.list_(pa.binary()))], ["doc_id", "y", "words"])
 
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).cast("int") for c in categories))
-    rows = (labelled_sample(docs, labels.dropna(), most_rows)
-            .select("doc_id", "text", F.array(*categories).alias("y")).orderBy("doc_id", "y")
-            .mapInArrow(words, "y array<int>, words array<binary>").toArrow())
+    schema = "doc_id long, y array<int>, words array<binary>"
+    rows = cut_lineage(labelled_sample(docs, labels.dropna(), most_rows)
+                       .select("doc_id", "text", F.array(*categories).alias("y")).mapInArrow(words, schema))
+    telling = telling_words(rows, len(categories))
+    rows = rows.mapInArrow(chosen, schema).orderBy("doc_id", "y").toArrow()
     return ClassifierChain([set(w) for w in rows.column("words").to_pylist()],
                            np.array(rows.column("y").to_pylist(), float).reshape(-1, len(categories)))
 

@@ -336,6 +336,17 @@ def test_language_model_uses_longer_contexts(spark, docs, texts, order):
         assert found[i].score == pytest.approx(expected), t
 
 
+def test_toxicity_training_receives_only_telling_words(spark, monkeypatch):
+    # Made-up texts: each has words of its own, which can't tell anything.
+    texts = [f"own{k} other{k} {'nasty' if k % 2 else 'kind'}" for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
+    received = []
+    monkeypatch.setattr(toxicity, "ClassifierChain", lambda texts, labels: received.extend(texts))
+    toxicity.train_toxicity(docs, labels, ["toxic"])
+    assert received == [{b"nasty"} if k % 2 else {b"kind"} for k in range(40)]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(20, 16))[rng.integers(0, 20, 1500)] + rng.normal(size=(1500, 16)) * 0.3
