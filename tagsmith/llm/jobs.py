@@ -13,12 +13,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.llm import (byte_pairs, exact_dedup, language_model, mixing, neighbours, passages, quality, simhash,
-                          token_files, toxicity)
+from tagsmith.llm import (alignment, byte_pairs, exact_dedup, language_model, mixing, neighbours, packing, passages,
+                          quality, simhash, token_files, toxicity)
 from tagsmith.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 CATEGORIES = ["low_quality", "toxic"]
 
 
@@ -107,3 +108,20 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def pack_document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every part of every document lies in sequences of 2,048 tokens."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary(TOKENIZER, tokenizers), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    models = vocabulary(TOKENIZER, tokenizers), vocabulary(PIECES, tokenizers)
+    groups = F.col("groups")
+    return alignment.align_documents(docs, *models, alignment.count_pairs(docs, *models)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))

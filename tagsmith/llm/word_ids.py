@@ -2,53 +2,70 @@
 
 The split patterns of byte-level BPE end a piece before every single space
 between two words, so the ids of a text are those of its first word and of each
-" word" after it, one after another.  A corpus repeats its words; each Python
-worker encodes a word once while it remembers it.  Texts with wider white space
-next to a space are encoded as a whole.
+" word" after it, one after another.  They also end one between a letter or
+digit and a comma or full stop, so "word," has the ids of "word" and of ",".  A
+corpus repeats its words; each Python worker encodes a word once while it
+remembers it.  Texts with wider white space next to a space, or with very long
+words, are encoded as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-
 ID_TYPES = {False: "array<int>", True: "binary"}
+TAILS = (b",", b".")
+LONG_WORD = 100
+ENTRY_BYTES = 200  # a remembered word and its ids, as Python objects
 
 
 class WordIds:
     """``encode_words``: packed ids (32-bit integers) of " word" for each word;
-    ``encode_texts``: those of whole texts.  Remembers about ``most`` words, and as
-    many that were used before them."""
+    ``encode_texts``: those of whole texts.  Remembers words in about ``most``
+    bytes, and as many that were used before them."""
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]],
-                 encode_texts: Callable[[list[str]], list[bytes]], most: int = 150_000):
+                 encode_texts: Callable[[list[str]], list[bytes]], most: int = 40 << 20):
         self.encode_words, self.encode_texts, self.most = encode_words, encode_texts, most
-        self.known: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        after = encode_texts(["a" + t.decode() for t in TAILS])
+        alone, = encode_texts(["a"])
+        self.tails = {t: ids[len(alone):] for t, ids in zip(TAILS, after, strict=True)}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text (UTF-8)."""
-        texts = [t.decode() for t in texts]
-        split = [t.split(" ") for t in texts]
-        if len(self.known) > self.most:
+        split = [t.split(b" ") for t in texts]
+        if len(self.known) * ENTRY_BYTES > self.most:
             self.known, self.older = {}, self.known
-        new = set().union(*split) - self.known.keys()
-        for word in new & self.older.keys():
-            self.known[word] = self.older[word]
-        # No word of its own: its white space belongs together with the space.
-        apart = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        self.known.update(dict.fromkeys(apart))
-        rest = list(new - apart - self.older.keys())
-        self.known.update(zip(rest, self.encode_words(rest), strict=True))
-        ids = [[self.known[w] for w in words] for words in split]
-        wide = [None in i for i in ids]
-        whole = list({t if w else words[0] for t, w, words in zip(texts, wide, split, strict=True)})
-        whole = dict(zip(whole, self.encode_texts(whole), strict=True))
-        return [whole[t] if w else b"".join((whole[words[0]], *i[1:]))
-                for t, w, words, i in zip(texts, wide, split, ids, strict=True)]
+        self._learn(set().union(*(islice(words, 1, None) for words in split)).difference(self.known))
+        first = list({words[0] for words in split})
+        first = dict(zip(first, self.encode_texts([w.decode() for w in first]), strict=True))
+        out, find = [], self.known.__getitem__
+        for text, words in zip(texts, split, strict=True):
+            try:
+                out.append(first[words[0]] + b"".join(map(find, islice(words, 1, None))))
+            except KeyError:
+                out += self.encode_texts([text.decode()])
+        return out
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the words that have ids of their own: no white space at an
+        end, which would belong together with the space, and not very long."""
+        known, older = self.known, self.older
+        for word in new & older.keys():
+            known[word] = older[word]
+        new = {w for w in new.difference(older) if 0 < len(w) <= LONG_WORD}
+        tailed = [w for w in new if w[-1:] in self.tails and w[-2:-1].isalnum()]
+        rest = new.difference(tailed)
+        rest.update(w[:-1] for w in tailed if w[:-1] not in known)
+        words = [w for w in b" ".join(rest).decode().split(" ") if w and not w[0].isspace() and not w[-1].isspace()]
+        known.update(zip(" ".join(words).encode().split(b" "), self.encode_words(words), strict=True) if words else ())
+        known.update((w, known[w[:-1]] + self.tails[w[-1:]]) for w in tailed if w[:-1] in known)
 
 
 def id_column(packed: list[bytes], as_bytes: bool) -> pa.Array:
