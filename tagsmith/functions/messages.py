@@ -21,14 +21,16 @@ MISSING_TITLE = "missing_title"
 
 
 def in_brackets(text: Column) -> Column:
-    """The text parsed as the content of a JSON array.  The parser stops after the
-    first value; in brackets, text that goes on after it makes no array of one."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """The text parsed as the first item of a JSON array whose second is the text's
+    hash.  The parser stops after the first whole value, so text that goes on after
+    its document, even with a closing bracket, doesn't leave the hash in its place."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def only_item(items: Column) -> Column:
+def only_item(items: Column, text: Column) -> Column:
     """The one document of a text parsed ``in_brackets``, else null."""
-    return F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
+    whole = F.try_variant_get(items, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def document_text(text: Column, outer: Column) -> Column:
@@ -58,14 +60,30 @@ def field_text(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "string")
 
 
+# Strings, numbers and punctuation of a JSON text.
+JSON_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[{}\[\]:,]'
+
+
+def number_text(text: Column, name: str) -> Column:
+    """The number of a top-level field as it stands in the document's text, so that
+    it keeps its digits (``1.50``, ``1e3``); null if there is none."""
+    def step(state: Column, token: Column) -> Column:
+        top = state["depth"] == 1
+        key = (F.when(top & token.startswith('"'), token).when(token == ":", state["key"]))
+        found = top & (state["key"] == F.lit(f'"{name}"')) & F.regexp(token, F.lit("^[-0-9]"))
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(depth.alias("depth"), key.alias("key"),
+                        F.when(found, token).otherwise(state["value"]).alias("value"))
+
+    nothing = F.lit(None).cast("string")
+    start = F.struct(F.lit(0).alias("depth"), nothing.alias("key"), nothing.alias("value"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(JSON_TOKENS), 0), start, step, lambda state: state["value"])
+
+
 def exact_text(doc: Column, text: Column, name: str) -> Column:
-    """A top-level scalar field as it stands in the document's text, so a number
-    keeps its digits (``1.50``, ``1e3``).  Fields of that name further down are
-    told apart by their value."""
-    value = field_text(doc, name)
-    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
-    same = F.filter(written, lambda t: t.try_cast("double") == value.try_cast("double"))
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+    """A top-level scalar field that is no string, as its JSON text."""
+    return F.when(field_kind(doc, name) == "BOOLEAN", field_text(doc, name)).otherwise(
+        F.coalesce(number_text(text, name), field_text(doc, name)))
 
 
 def _is_scalar_or_absent(kind: Column) -> Column:

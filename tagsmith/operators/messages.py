@@ -41,10 +41,10 @@ def decode_messages(requests: DataFrame, keep: tuple[str, ...] = ENVELOPE) -> Da
     envelope = [c for c in (*keep, "value") if c in requests.columns]
     inner = F.when(F.schema_of_variant("outer") == F.lit("STRING"), in_brackets(F.col("text")))
     parsed = (requests.select(*envelope, in_brackets(F.col("value")).alias("items"))
-              .select(*envelope, only_item(F.col("items")).alias("outer"))
+              .select(*envelope, only_item(F.col("items"), F.col("value")).alias("outer"))
               .select(*envelope, "outer", document_text(F.col("value"), F.col("outer")).alias("text"))
               .select(*envelope, "outer", "text", inner.alias("inner"))
-              .select(*envelope, "text", F.when(F.schema_of_variant("outer") == F.lit("STRING"), only_item(F.col("inner")))
+              .select(*envelope, "text", F.when(F.schema_of_variant("outer") == F.lit("STRING"), only_item(F.col("inner"), F.col("text")))
                       .otherwise(F.col("outer")).alias("doc")))
     checked = parsed.select(*envelope, "doc", "text", request_error(F.col("doc")).alias("error"))
     return (checked.select(*envelope, *request_fields(F.col("doc"), F.col("error"), F.col("text")), "error")
@@ -109,7 +109,7 @@ def replay_questions(questions: DataFrame, send_clock: Column | None = None) ->
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses whose value is a JSON object, with the parsed document."""
     return (responses.withColumn("items", in_brackets(F.col("value")))
-            .withColumn("doc", only_item(F.col("items"))).drop("items").where(is_json_object(F.col("doc"))))
+            .withColumn("doc", only_item(F.col("items"), F.col("value"))).drop("items").where(is_json_object(F.col("doc"))))
 
 
 def route_by_session(responses: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def session_answers(responses: DataFrame) -> DataFrame:
     """Each response with the sid, title and tags of its value in place of the
     value; no tags give an empty array, a value that is no JSON object no sid."""
     doc, others = F.col("doc"), [c for c in responses.columns if c != "value"]
-    parsed = responses.select(*others, in_brackets(F.col("value")).alias("items")).select(
-        *others, only_item(F.col("items")).alias("doc"))
+    parsed = responses.select(*others, "value", in_brackets(F.col("value")).alias("items")).select(
+        *others, only_item(F.col("items"), F.col("value")).alias("doc"))
     sid = F.when(is_json_object(doc), field_text(doc, "sid"))
     tags = F.coalesce(F.try_variant_get(doc, "$.tags", "array<string>"), F.array().cast("array<string>"))
     return parsed.select(*others, sid.alias("sid"), field_text(doc, "title").alias("title"), tags.alias("tags"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagsmith.functions.messages import in_brackets, only_item
+
 KEY_PREFIX = "questionTag:"
 LIST_OPEN = "WrappedArray("
 ENTRY_SCHEMA = "array<struct<tag:string,cnt:bigint>>"
@@ -37,9 +39,9 @@ def _parse_list_text(value: Column) -> tuple[Column, Column]:
                   F.substring(inner, 2, F.length(inner) - 2))
     elements = F.split(body, F.lit(r"\], \["), -1)
     pairs = F.transform(elements, lambda e: F.struct(
-        F.regexp_extract(e, r"^(.*),([^,]*)$", 1).alias("tag"),
-        F.regexp_extract(e, r"^(.*),([^,]*)$", 2).alias("digits"),
-        F.regexp(e, F.lit(r"^.*,[0-9]+$")).alias("well_formed")))
+        F.regexp_extract(e, r"(?s)^(.*),([^,]*)\z", 1).alias("tag"),
+        F.regexp_extract(e, r"(?s)^(.*),([^,]*)\z", 2).alias("digits"),
+        F.regexp(e, F.lit(r"(?s)^.*,[0-9]+\z")).alias("well_formed")))
     parsed = F.transform(pairs, lambda p: F.struct(
         p["tag"].alias("tag"), p["digits"].try_cast("bigint").alias("cnt")))
     elements_ok = F.forall(pairs, lambda p: p["well_formed"]) & F.forall(
@@ -55,7 +57,7 @@ def _parse_json_list(value: Column) -> tuple[Column, Column]:
     Every element must have a string tag and an integral cnt within the
     64-bit range that is not negative; otherwise the whole entry fails.
     """
-    doc = F.try_parse_json(value)
+    doc = only_item(in_brackets(value), value)
     kind = F.schema_of_variant(doc)
     parsed = F.try_variant_get(doc, "$", ENTRY_SCHEMA)
     typed = kind.isin("ARRAY<VOID>", "ARRAY<OBJECT<cnt: BIGINT, tag: STRING>>")
