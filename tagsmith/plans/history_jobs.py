@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.operators import graph
+from tagsmith.operators import authors, bursts, communities, duplicates, graph, review
 from tagsmith.operators import history as hist
 from tagsmith.operators import recommend as rec
 from tagsmith.plans.common import load
@@ -83,3 +83,31 @@ def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = published_counts(spark, data_dir)
     return graph.similar_tags(counts, 5)
+
+
+def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics: groups of tags that are mostly used together."""
+    pairs = tag_cooccurrence(spark, data_dir).toDF("src", "dst", "weight")
+    return communities.communities(pairs).withColumnRenamed("node", "tag")
+
+
+def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a tag was asked about far more than usual."""
+    return bursts.tag_bursts(_current(spark, data_dir, "tags", "creation_date"))
+
+
+def mark_duplicate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions whose title repeats an earlier one's, to be linked to it."""
+    return duplicates.mark_duplicates(_current(spark, data_dir, "title", "creation_date"))
+
+
+def review_question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions whose tags don't fit their title, with tags that fit better."""
+    questions = load(spark, data_dir, QUESTIONS).select("id", "title", "tags", "last_activity_date")
+    return review.review_tags(questions, published_counts(spark, data_dir))
+
+
+def recommend_for_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags for each author's last question, from what all authors asked before."""
+    earlier, last = authors.split_last_questions(_current(spark, data_dir, "tags", "creation_date", "owner_user_id"))
+    return last.join(authors.recommend_for_authors(earlier, last), "owner_user_id").select("owner_user_id", "id", "tags")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators import messages as msg
 from tagsmith.operators import recommend as rec
+from tagsmith.operators.corrections import correct_keywords
+from tagsmith.operators.sessions import session_visits as visits
 from tagsmith.plans.common import load
 from tagsmith.plans.index_jobs import published_counts
 from tagsmith.session import new_work_dir
-from tagsmith.sources.tables import REQUESTS
+from tagsmith.sources.tables import REQUESTS, TAG_EDITS
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,18 @@ def unmatched_request_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("request_id").alias("requests")))
 
 
+def correct_unknown_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known keyword probably meant by each request keyword that the index
+    doesn't know."""
+    known = published_counts(spark, data_dir).groupBy("keyword").agg(F.sum("cnt").alias("total"))
+    return correct_keywords(unmatched_request_keywords(spark, data_dir), known)
+
+
+def session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each browser session's requests, split into visits."""
+    return visits(accepted_requests(spark, data_dir), load(spark, data_dir, TAG_EDITS))
+
+
 def approx_top_request_keywords(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n most asked request keywords with their counts.
 
