@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -83,13 +83,19 @@ def bucket_bits(docs: DataFrame, bytes_per_bucket: int = 8 << 20) -> int:
     return max(6, int(total // bytes_per_bucket).bit_length())
 
 
-def pack(keys: np.ndarray, bits: int, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Packed rows of sorted 64-bit keys with their columns, one per bucket."""
+def joined(*columns: np.ndarray) -> bytes:
+    return b"".join(c.tobytes() for c in columns)
+
+
+def pack(keys: np.ndarray, bits: int, *columns: np.ndarray, write: Callable[..., bytes] = joined
+         ) -> Iterator[pa.RecordBatch]:
+    """Packed rows of sorted 64-bit keys with their columns, one per bucket;
+    ``write`` makes one payload of a bucket's keys and columns."""
     edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
     edges = np.append(edges, len(keys))
     full = np.flatnonzero(np.diff(edges))
     for part in np.array_split(full, len(full) // 64 + 1):
-        rows = [b"".join(c[edges[b]:edges[b + 1]].tobytes() for c in (keys, *columns)) for b in part]
+        rows = [write(*(c[edges[b]:edges[b + 1]] for c in (keys, *columns))) for b in part]
         yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(rows, pa.binary())],
                                          ["bucket", "payload"])
 

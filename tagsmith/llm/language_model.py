@@ -69,6 +69,28 @@ def gram_words(keys: np.ndarray, rest: list[np.ndarray]) -> list[np.ndarray]:
     return [(keys >> np.uint64(32)) * BACK & LOW, keys & LOW, *rest]
 
 
+def squeezed(keys: np.ndarray, *columns: np.ndarray) -> bytes:
+    """N-grams (keys, words after the second, counts) for the exchange: their words in
+    order, so that neighbours share them, byte by byte, compressed.  They take less
+    than half the space of their keys."""
+    *rest, counts = columns
+    words = [w.astype(np.uint32) for w in gram_words(keys, rest)]
+    order = np.lexsort(words[::-1])
+    first, *others = (w[order] for w in words)
+    columns = [np.diff(first, prepend=np.uint32(0)), *others, counts[order].astype("f4")]
+    planes = b"".join(c.view(np.uint8).reshape(-1, 4).T.tobytes() for c in columns)
+    return len(keys).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueezed(payload: bytes, n: int) -> tuple[np.ndarray, ...]:
+    """Keys, words after the second and counts of n-grams, in no order."""
+    size = int.from_bytes(payload[:8], "little")
+    planes = np.frombuffer(pa.decompress(payload[8:], 4 * size * (n + 1), "zstd", asbytes=True), np.uint8)
+    first, *others, counts = np.ascontiguousarray(planes.reshape(n + 1, 4, size).transpose(0, 2, 1)).view(np.uint32)[..., 0]
+    words = [np.cumsum(first, dtype=np.uint32), *others]
+    return context_keys(words[:-1]) ^ words[-1].astype(np.uint64), *words[2:], counts.view("f4")
+
+
 def windows(ids: np.ndarray, starts: np.ndarray, order: int, end: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For every token the words before it, the farthest first, and its place in
     its text; ``end`` stands for what would lie before the text."""
@@ -185,7 +207,7 @@ class NGramModel:
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, *rest in _runs(batches, grams):
                 keys, rest, counts = merge_grams(keys, rest, np.ones(len(keys), np.uint32))
-                yield from pack(keys, bits, *rest, counts.astype("f4"))
+                yield from pack(keys, bits, *rest, counts, write=squeezed)
 
         return docs.mapInArrow(emit, PACKED)
 
@@ -195,7 +217,7 @@ class NGramModel:
         rest, end = {f"word{k}": "u4" for k in range(3, n + 1)}, self.end
 
         def total(payloads: list[bytes]) -> tuple:
-            keys, *words, counts = unpack(payloads, "u8", *rest.values(), "f4")
+            keys, *words, counts = map(np.concatenate, zip(*(unsqueezed(p, n) for p in payloads), strict=True))
             keys, words, counts = merge_grams(keys, words, counts.astype(float))
             first, second, *_ = gram_words(keys, words)
             own = (first != end) | (second != end) | (n == 2)
@@ -228,7 +250,7 @@ class NGramModel:
             counts = np.where(words[0] == end, counts, 1.0)
             keys = context_keys(words[:-1]) ^ words[-1]
             keys, rest, counts = merge_grams(keys, words[2:], counts)
-            yield from pack(keys, bits, *rest, counts.astype("f4"))
+            yield from pack(keys, bits, *rest, counts, write=squeezed)
 
         return rows
 
