@@ -256,7 +256,10 @@ class NGramModel:
 
     def _contexts(self, spark: SparkSession, n: int) -> HashArray:
         """Per context of n-grams: their total, and what their discounts leave.  A
-        context's n-grams are all in one shard, so nothing is exchanged."""
+        context's n-grams are all in one shard, so nothing is exchanged.
+
+        A context of several words that was followed just once is left out: it is an
+        n-gram of the length below, which tells that it was seen."""
         loss, folder, types = self.loss[n], self.folder, {"key": "u8", "total": "f4", "left": "f4"}
         buckets = [s[0] for s in self.grams[n].shards]
 
@@ -266,12 +269,16 @@ class NGramModel:
             keys, counts = keys[order], counts[order].astype(float)
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             left = np.add.reduceat(loss[np.minimum(counts, 3).astype(int)], starts)
-            path = write_file(folder, [keys[starts], np.add.reduceat(counts, starts).astype("f4"), left.astype("f4")])
+            totals = np.add.reduceat(counts, starts)
+            kept = (totals != 1) | (n == 2)
+            starts, totals, left = starts[kept], totals[kept], left[kept]
+            path = write_file(folder, [keys[starts], totals.astype("f4"), left.astype("f4")])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([buckets[k]], pa.int32()), pa.array([path]), pa.array([len(starts)], pa.int64()),
                  pa.array([[]], pa.list_(pa.int64()))], ["bucket", "path", "n", "stats"])
 
-        return HashArray(self.bits, [tuple(s) for s in self._each_shard(spark, n, rows, SHARD).collect()], types)
+        return HashArray(self.bits, [tuple(s) for s in self._each_shard(spark, n, rows, SHARD).collect() if s.n],
+                         types)
 
     def _arrivals(self, spark: SparkSession) -> HashArray:
         """How many different words each word follows, in the order of ``words``."""
@@ -314,11 +321,15 @@ class NGramModel:
                 keys = context_keys([w[rows] for w in before[1 - n:]])
                 context = self.contexts[n].find(keys)
                 seen = context >= 0
+                if n > 2:
+                    seen[~seen] = self.grams[n - 1].find(unmix(keys[~seen])) >= 0
                 rows, keys, context = rows[seen], keys[seen], context[seen]
                 times, after = np.zeros(len(rows)), np.flatnonzero(ids[rows] >= 0)
                 found = self.grams[n].find(keys[after] ^ ids[rows[after]].astype(np.uint64))
                 times[after[found >= 0]] = self.grams[n].take("count", found[found >= 0])
-                total, left = (self.contexts[n].take(c, context).astype(float) for c in ("total", "left"))
+                total, left = np.ones(len(rows)), np.full(len(rows), self.loss[n][1])
+                more = context >= 0  # the others were followed once
+                total[more], left[more] = (self.contexts[n].take(c, context[more]) for c in ("total", "left"))
                 chance[rows] = (times - self.loss[n][np.minimum(times, 3).astype(int)] + left * chance[rows]) / total
         return np.log10(chance), counts[place]
 
