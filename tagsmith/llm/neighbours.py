@@ -35,9 +35,9 @@ BLOCK_ROWS = 8_192
 NEIGHBOURS = 20
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def usable(vectors: DataFrame, length: int | None = None) -> DataFrame:
     """vec_id and embedding (doubles) of the rows that can be compared: no null,
-    zero or non-finite vector, and as long as most vectors are."""
+    zero or non-finite vector, and of that ``length``, by default that of most."""
     share_code(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.col("embedding").cast("array<double>").alias("embedding"))
@@ -45,8 +45,10 @@ def usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
-    length = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("embedding") == (length[0] if length else 0))
+    if length is None:
+        most = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
+        length = most[0] if most else 0
+    return rows.where(F.size("embedding") == length)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -144,7 +146,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
 
     Rows whose vector can't be compared (see ``usable``) take no part.
     """
-    vectors, queries = cut_lineage(usable(vectors)), usable(queries)
+    vectors = cut_lineage(usable(vectors))
+    one = vectors.first()
+    queries = usable(queries, len(one.embedding) if one else 0)
     index = MultiIndex(vectors)
     n_right = len(index.right)
     blocks = [max(1, -(-int(n) // BLOCK_ROWS)) for n in index.sizes.sum(1)]

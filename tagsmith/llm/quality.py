@@ -93,6 +93,7 @@ class AdditiveModel:
         self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS)[1:-1])) if len(c) else np.zeros(0) for c in x.T]
         self.tables = [np.zeros(len(e) + 1) for e in self.edges]
         self.pairs: list[tuple[int, int, np.ndarray]] = []
+        self.trained = bool(len(y))
         share = (y.sum() + 1) / (len(y) + 2)
         self.base = float(np.log(share / (1 - share)))
         bins, total = self._bins(x), np.full(len(y), self.base)
