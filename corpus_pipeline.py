@@ -30,8 +30,11 @@ def matching(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataF
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model accepts; it learns from the labels of the
-    documents at hand."""
+    documents at hand.  If none of them is labelled, nothing tells good texts from
+    bad and all go on.  A null text counts as empty; repeated rows share their fate."""
     model = quality.train_quality(docs, read_table(spark, data_dir, "labels"))
+    if not model.trained:
+        return docs
     return docs.where(quality.quality_of(F.coalesce("text", F.lit("")), model) >= quality.ACCEPTED)
 
 
@@ -44,7 +47,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the smallest id in each group of near-duplicates."""
+    """The document of the smallest id in each group of near-duplicates, with all rows
+    of that id.  Null and empty texts are near-duplicates of each other."""
     found = simhash.near_duplicates(docs)
     return matching(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
 
@@ -59,7 +63,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id and token ids."""
+    """doc_id and token ids of each row; a null or empty text has none."""
     return byte_pairs.encode_texts(docs, vocabulary(RANKS))
 
 
