@@ -19,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.llm.blocks import documents, text_blocks
@@ -63,7 +63,7 @@ def rotations(words: DataFrame) -> DataFrame:
     continue (``last`` empty), and cut before its last character."""
     size = F.length("word")
 
-    def turned(at: F.Column, skip: int) -> F.Column:
+    def turned(at: Column, skip: int) -> Column:
         return F.concat(F.substring("word", at + 1 + skip, size), F.lit(END), F.substring("word", F.lit(1), at))
 
     whole = F.transform(F.sequence(F.lit(0), size), lambda at: F.struct(turned(at, 0).alias("prefix"), F.lit("").alias("last")))
