@@ -24,6 +24,20 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 SHARD = "bucket int, path string, n long, stats array<long>"
+COUNTS = "counts"  # kind of a last column: mostly small numbers, a byte each; larger ones follow in a list
+LISTED = 255
+
+
+def width(kind: str) -> int:
+    return 1 if kind == COUNTS else np.dtype(kind).itemsize
+
+
+def encoded(column: np.ndarray, kind: str) -> list[np.ndarray]:
+    """What a file holds of a column."""
+    if kind != COUNTS:
+        return [np.ascontiguousarray(column, kind)]
+    places = np.flatnonzero(column >= LISTED)
+    return [np.minimum(column, LISTED).astype("u1"), places.astype("u4"), column[places].astype("f4")]
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -73,11 +87,33 @@ class HashArray:
         _, path, n = self.shards[shard]
         at = 0
         for column, kind in self.types.items():
+            if column == name and kind == COUNTS:
+                values = np.frombuffer(map_file(path), "u1", n, at).astype("f4")
+                places, larger = self._listed(shard)
+                values[places] = larger
+                return values
             if column == name:
                 return np.frombuffer(map_file(path), kind, n, at)
-            at += n * np.dtype(kind).itemsize
+            at += n * width(kind)
         raise KeyError(name)
 
+    def _listed(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places, in order, and values of the counts that need more than a byte."""
+        _, path, n = self.shards[shard]
+        data, at = map_file(path), n * sum(map(width, self.types.values()))
+        size = (len(data) - at) // 8
+        return np.frombuffer(data, "u4", size, at), np.frombuffer(data, "f4", size, at + 4 * size)
+
+    def _counts(self, shard: int, rows: np.ndarray) -> np.ndarray:
+        _, path, n = self.shards[shard]
+        at = n * (sum(map(width, self.types.values())) - 1)
+        values = np.frombuffer(map_file(path), "u1", n, at)[rows].astype("f4")
+        large = np.flatnonzero(values == LISTED)
+        if len(large):
+            places, larger = self._listed(shard)
+            values[large] = larger[np.searchsorted(places, rows[large])]
+        return values
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Index of each key, -1 where it is missing."""
         order = np.argsort(keys)
@@ -97,11 +133,13 @@ class HashArray:
 
     def take(self, name: str, index: np.ndarray) -> np.ndarray:
         """Values of a column at indexes that exist."""
-        out = np.empty(len(index), self.types[name])
+        counts = self.types[name] == COUNTS
+        out = np.empty(len(index), "f4" if counts else self.types[name])
         shard = np.searchsorted(self.starts, index, "right") - 1
         for k in np.unique(shard):
             rows = np.flatnonzero(shard == k)
-            out[rows] = self.column(int(k), name)[index[rows] - self.starts[k]]
+            at = index[rows] - self.starts[k]
+            out[rows] = self._counts(int(k), at) if counts else self.column(int(k), name)[at]
         return out
 
 
@@ -115,8 +153,8 @@ def build_hash_array(packed: DataFrame, bits: int, folder: str, types: dict[str,
         columns, stats = reduce(table.column("payload").to_pylist())
         n, path = len(columns[0]), None
         if n:
-            path = write_file(folder, [np.ascontiguousarray(c, t) for c, t in
-                                       zip(columns, types.values(), strict=True)])
+            path = write_file(folder, [part for c, t in zip(columns, types.values(), strict=True)
+                                       for part in encoded(c, t)])
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "path": pa.array([path], pa.string()),
                          "n": pa.array([n], pa.int64()), "stats": pa.array([stats], pa.list_(pa.int64()))})
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh64_intdigest
 
-from tagsmith.llm.arrays import SHARD, HashArray, build_hash_array, write_file
+from tagsmith.llm.arrays import COUNTS, SHARD, HashArray, build_hash_array, write_file
 from tagsmith.llm.blocks import (PACKED, bucket_bits, count_sorted, documents, mix, pack, text_blocks, unmix,
                                  unpack)
 from tagsmith.session import new_work_dir
@@ -223,8 +223,8 @@ class NGramModel:
             own = (first != end) | (second != end) | (n == 2)
             return (keys, *words, counts), _times(counts[own].astype(np.int64))
 
-        # Four bytes hold a count exactly up to 2^24 and then to seven digits.
-        return build_hash_array(packed, self.bits, self.folder, {"key": "u8", **rest, "count": "f4"}, total)
+        # Most n-grams occur once.  Counts are exact up to 2^24 and then to seven digits.
+        return build_hash_array(packed, self.bits, self.folder, {"key": "u8", **rest, "count": COUNTS}, total)
 
     def _each_shard(self, spark: SparkSession, n: int, rows_of, schema: str) -> DataFrame:
         """What ``rows_of`` yields for the number, keys, later words and counts of
