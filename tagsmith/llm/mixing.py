@@ -1,13 +1,11 @@
 """Mixing sources to target weights by entropy balancing.
 
-Among all rates at which documents could be repeated, the balanced ones are
-those closest to 1 (in relative entropy) that give each source its target of
-words without changing its mean document length.  They have the form
-``exp(a + b * length)`` with a pair (a, b) for each source, the solution of a
-convex dual problem.  Newton steps find it: each is one aggregation over the
-documents, followed by a two-by-two solution per source in columns.  As the mean
-length is to stay what it is, b is 0: all documents of a source have the same
-rate, its target over its size.
+Among all rates from 0 to 3 at which documents could be repeated, the balanced
+ones are those closest to 1 (in relative entropy) that give each source its
+target of words.  They have the form ``min(3, exp(tilt * size))`` with one tilt
+for each source, the solution of a convex dual problem: a source that has to grow
+repeats its long documents first, one that has to shrink keeps its short ones.
+Newton steps find the tilts; each is one aggregation over the sources' sizes.
 
 Rates become whole copies by a fixed random number per document.  In a random
 part of each source, about 4,096 documents, the copies are chosen one after
@@ -16,6 +14,8 @@ another, longest first, so that the source's total meets its target.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -52,34 +52,48 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Da
             .drop("weight", "limit", "share", "at"))
 
 
-def balance(sizes: DataFrame, sources: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The sources with (a, b), so that a document's rate is exp(a + b * z); z is
-    its size over the source's mean size, less 1.
+def rate_of(size: Column, tilt: Column) -> Column:
+    """The balanced rate of a document."""
+    return F.when(tilt * size >= math.log(MOST_COPIES), F.lit(float(MOST_COPIES))).otherwise(F.exp(tilt * size))
+
+
+def balance(sizes: DataFrame, sources: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The sources with their ``tilt``, 0 for those without words.
 
     ``sizes``: source, size and n, the number of documents of that size.
-    ``sources``: source, source_size, n_docs, target.
+    ``sources``: source, source_size, shortest (the smallest size above 0), target, ...
+
+    The words taken grow with the tilt, and Newton steps solve log(taken) =
+    log(target).  The limit of copies bends this curve, so each source also keeps
+    bounds on its tilt; a step that leaves them goes to their middle instead.
     """
-    known = cut_lineage(sources.withColumns({"a": F.lit(0.0), "b": F.lit(0.0)}))
-    z = F.try_divide(F.col("size") * F.col("n_docs"), F.col("source_size")) - 1
+    most = math.log(MOST_COPIES) / F.col("shortest")  # every document is at the limit
+    full = F.col("target") >= MOST_COPIES * (1 - 1e-12) * F.col("source_size")
+    known = cut_lineage(sources.withColumns({
+        "tilt": F.when(full & (F.col("source_size") > 0), most).otherwise(F.lit(0.0)),
+        "low": F.lit(None).cast("double"), "high": most}))
+    words = F.col("n") * F.col("size") * rate_of(F.col("size"), F.col("tilt"))
+    free = F.col("tilt") * F.col("size") < math.log(MOST_COPIES)
+    middle = F.when(F.col("low") > 0, F.sqrt(F.col("low") * F.col("high"))).otherwise(
+        (F.col("low") + F.col("high")) / 2)
     while True:
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * F.col("z"))
-        sums = (sizes.join(known.where("target > 0"), sizes.source.eqNullSafe(known.source)).drop(sizes.source)
-                .withColumn("z", z).groupBy("source")
-                .agg(F.sum(rate).alias("r"), F.sum(rate * F.col("z")).alias("rz"),
-                     F.sum(rate * F.col("z") ** 2).alias("rzz")))
-        wanted = F.try_divide(F.col("target") * F.col("n_docs"), F.col("source_size"))  # null: no words
-        miss, spread = wanted - F.col("r"), F.col("r") * F.col("rzz") - F.col("rz") ** 2
-        tilted = spread > 1e-9 * F.col("r") ** 2  # else all sizes are the same
-        step_a = F.when(tilted, (F.col("rzz") * miss + F.col("rz") ** 2) / spread).otherwise(miss / F.col("r"))
-        step_b = F.when(tilted, (-F.col("r") * F.col("rz") - F.col("rz") * miss) / spread).otherwise(0.0)
-        off = F.greatest(F.abs(miss), F.abs("rz")) / wanted
-        moved = cut_lineage(known.join(sums.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")),
-                                       "left")
-                            .select(*sources.columns, (F.col("a") + F.coalesce(step_a, F.lit(0.0))).alias("a"),
-                                    (F.col("b") + F.coalesce(step_b, F.lit(0.0))).alias("b"), off.alias("off")))
-        known = moved.drop("off")
-        if (moved.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
-            return known
+        sums = (sizes.where("size > 0").withColumnRenamed("source", "s")
+                .join(known.select("source", "tilt"), F.col("s").eqNullSafe(F.col("source"))).groupBy("s")
+                .agg(F.sum(words).alias("taken"), F.sum(F.when(free, words * F.col("size"))).alias("slope")))
+        miss = F.log(F.col("target") / F.col("taken"))
+        moved = cut_lineage(
+            known.join(sums, F.col("source").eqNullSafe(F.col("s")), "left")
+            .withColumns({"low": F.when(miss > 0, F.col("tilt")).otherwise(F.col("low")),
+                          "high": F.when(miss < 0, F.col("tilt")).otherwise(F.col("high")),
+                          "step": F.col("tilt") + F.try_divide(miss * F.col("taken"), F.col("slope")),
+                          "done": F.coalesce(F.abs(miss) <= tolerance, F.lit(True))})
+            .withColumn("tilt", F.when((F.col("step") < F.col("high"))
+                                       & (F.col("low").isNull() | (F.col("step") > F.col("low"))), F.col("step"))
+                        .when(F.col("done"), F.col("tilt")).otherwise(middle))
+            .select(*known.columns, "done"))
+        known = moved.drop("done")
+        if moved.where(~F.col("done")).isEmpty():
+            return known.drop("low", "high")
 
 
 def _choose_copies(rows: pd.DataFrame) -> pd.DataFrame:
@@ -100,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     the mix) and copies, 0 to 3, how often the mix takes the document.
 
     A null text has no words; a null source is a source; documents without
-    words are taken at their source's rate and change no total.  The same
+    words are taken once and change no total.  The same
     documents get the same copies in every run.
     """
     rows = cut_lineage(docs.select(
@@ -108,16 +122,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sizes = cut_lineage(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
     sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"),
-                                          F.sum("n").alias("n_docs"))
+                                          F.sum("n").alias("n_docs"),
+                                          F.min(F.when(F.col("size") > 0, F.col("size"))).alias("shortest"))
     known = balance(sizes, source_targets(sources, weights)).withColumnRenamed("source", "s")
-    z = F.try_divide(F.col("size") * F.col("n_docs"), F.col("source_size")) - 1
-    rate = F.when(F.col("target") > 0, F.least(F.lit(float(MOST_COPIES)), F.exp(F.col("a") + F.col("b") * z)))
 
     def number(seed: int) -> Column:
         return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
 
     rated = (rows.join(known, F.col("source").eqNullSafe(F.col("s")))
-             .withColumn("rate", F.coalesce(rate, F.lit(1.0)))
+             .withColumn("rate", F.round(rate_of(F.col("size"), F.col("tilt")), 9))
              .withColumn("adjusted", number(1) * F.col("n_docs") < ADJUSTED))
     fixed = (rated.where(~F.col("adjusted"))
              .withColumn("copies", F.least(F.lit(MOST_COPIES), F.floor(F.col("rate") + number(2)))))

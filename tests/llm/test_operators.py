@@ -255,6 +255,35 @@ def test_source_mixing(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_balanced_rates(spark):
+    """Against bisection of each source's total."""
+    rng = random.Random(5)
+    sizes = {name: Counter(int(rng.paretovariate(0.8) * 3) for _ in range(800)) for name in ("up", "down", "same", None)}
+    sizes |= {"full": Counter([4, 9, 9, 700]), "one size": Counter([5] * 10), "nearly full": Counter([1, 1, 2, 50_000])}
+    share = {"up": 1.9, "down": 0.05, "same": 1.0, None: 2.8, "full": 3.0, "one size": 0.7, "nearly full": 2.99999}
+    total = {name: sum(s * n for s, n in own.items()) for name, own in sizes.items()}
+    sources = [(name, total[name], min(sizes[name]), share[name] * total[name]) for name in sizes]
+    rows = [(name, s, n) for name, own in sizes.items() for s, n in own.items()] + [("void", 0, 3), ("up", 0, 2)]
+    found = mixing.balance(spark.createDataFrame(rows, "source string, size long, n long"),
+                           spark.createDataFrame([*sources, ("void", 0, None, 0.0)],
+                                                 "source string, source_size long, shortest long, target double"))
+    tilts = {r.source: r.tilt for r in found.collect()}
+    assert tilts.pop("void") == 0 and tilts.keys() == sizes.keys()
+
+    def rate(size, tilt):
+        return 3.0 if tilt * size >= math.log(3) else math.exp(tilt * size)
+
+    for name, tilt in tilts.items():
+        low, high = -5.0, 5.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            taken = sum(n * s * rate(s, middle) for s, n in sizes[name].items())
+            low, high = (middle, high) if taken < share[name] * total[name] else (low, middle)
+        for size in sizes[name]:
+            assert rate(size, tilt) == pytest.approx(rate(size, high), abs=1e-4), (name, size)
+    assert tilts["down"] < 0 < tilts["up"]  # long documents go first, or are repeated first
+
+
 def test_language_model(spark, docs, texts, empty):
     held_out = docs.where("doc_id % 5 = 0")
     model = language_model.NGramModel(docs.where("doc_id % 5 != 0"), order=2)
