@@ -135,9 +135,11 @@ class HashArray:
         """Values of a column at indexes that exist."""
         counts = self.types[name] == COUNTS
         out = np.empty(len(index), "f4" if counts else self.types[name])
-        shard = np.searchsorted(self.starts, index, "right") - 1
-        for k in np.unique(shard):
-            rows = np.flatnonzero(shard == k)
+        shard = (np.searchsorted(self.starts, index, "right") - 1).astype(np.min_scalar_type(len(self.shards)))
+        order = np.argsort(shard, kind="stable")  # small numbers: takes one pass or two
+        edges = np.searchsorted(shard[order], np.arange(len(self.shards) + 1, dtype=shard.dtype))
+        for k in np.flatnonzero(np.diff(edges)):
+            rows = order[edges[k]:edges[k + 1]]
             at = index[rows] - self.starts[k]
             out[rows] = self._counts(int(k), at) if counts else self.column(int(k), name)[at]
         return out
