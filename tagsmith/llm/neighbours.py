@@ -6,13 +6,16 @@ query ranks both halves' centroids and a heap walks over the pairs from the
 best sum downwards until enough vectors lie in the cells passed.  Those vectors
 are scored exactly.
 
+How many are enough is measured: some of the sample's vectors are compared with all
+of it, and the share of vectors that a query passes is the smallest that brings
+it the wanted part of its true neighbours.  More vectors than in the sample have
+nearer neighbours, which lie in earlier cells.  In 64 dimensions the nearest of
+loosely scattered vectors lie in many cells: about half of 50,000 such vectors
+have to be passed, and more of fewer.  Data in tight clusters need a small part.
+
 Spark joins queries and vectors by the first half's centroid; a query brings the
 second centroids that it passed.  Vectors and queries of one centroid are dealt
 into blocks, so a task holds a bounded matrix of each.
-
-In 64 dimensions the nearest of loosely scattered vectors lie in many cells:
-with 0.6 of all vectors as candidates, recall on such data is about 0.97.  Data
-in tight clusters need a small part of that.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from tagsmith.session import cut_lineage
 
 SAMPLE = 20_000
 MOST_CENTROIDS = 256
-CANDIDATES = 0.6  # of all vectors
+JUDGES = 256  # vectors of the sample that are compared with all of it
+RECALL = 0.95
 BLOCK_ROWS = 8_192
+QUERY_ROWS = 32_768
 NEIGHBOURS = 20
 
 
@@ -73,13 +78,13 @@ def quantise(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """Centroids of both halves, fitted on a bounded sample, and the number of
-    vectors in every cell (at most 256 x 256 numbers)."""
+    """Centroids of both halves, fitted on a bounded sample that stays at hand,
+    and the number of vectors in every cell (at most 256 x 256 numbers)."""
 
     def __init__(self, vectors: DataFrame, sample: int = SAMPLE):
         n = vectors.count()
         rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
-        points = matrix(rows.column("embedding").combine_chunks()) if n else np.zeros((1, 2))
+        self.sample = points = matrix(rows.column("embedding").combine_chunks()) if n else np.zeros((1, 2))
         self.half, k = points.shape[1] // 2, min(MOST_CENTROIDS, max(1, int(n ** 0.5 / 4)))
         self.left, self.right = centroids(points[:, :self.half], k), centroids(points[:, self.half:], k)
         self.sizes = np.zeros((len(self.left), len(self.right)), np.int64)
@@ -97,6 +102,21 @@ class MultiIndex:
 
         return vectors.mapInArrow(place, "vec_id long, embedding array<double>, cell int")
 
+    def share_for(self, recall: float, k: int) -> float:
+        """The share of all vectors that a query has to pass to meet ``recall`` of
+        its k nearest, measured within the sample."""
+        points, needed = self.sample, []
+        if len(points) <= k + 1:
+            return 1.0  # all vectors are wanted
+        left, right = quantise(points[:, :self.half], self.left), quantise(points[:, self.half:], self.right)
+        for row, query in enumerate(points[:JUDGES]):
+            near = points @ query
+            near[row] = -np.inf
+            nearest = np.argpartition(-near, k)[:k]
+            order = (self.left @ query[:self.half])[left] + (self.right @ query[self.half:])[right]
+            needed.append((order >= order[nearest, None]).mean(axis=1))
+        return float(np.quantile(np.concatenate(needed), recall, method="higher"))
+
     def passed(self, query: np.ndarray, candidates: float) -> dict[int, list[int]]:
         """The cells, as second centroids by first, that come first in descending
         order of the halves' summed products and hold the share ``candidates``
@@ -138,11 +158,13 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     return rows[rank < k], ids[columns[rank < k]], scores[rank < k]
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, candidates: float = CANDIDATES
-                    ) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL,
+                    candidates: float | None = None) -> DataFrame:
     """query_id, rank (from 1), vec_id and score (inner product): the k nearest
     vectors found for every query, a row with the query's own id left out; ties
-    go to the smaller vec_id.  Both tables: vec_id, embedding.
+    go to the smaller vec_id.  Both tables: vec_id, embedding.  ``recall`` is the part
+    of the true neighbours to find; ``candidates`` sets the share of all vectors
+    that a query passes instead of having it measured (1: an exact search).
 
     Rows whose vector can't be compared (see ``usable``) take no part.
     """
@@ -150,9 +172,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     one = vectors.first()
     queries = usable(queries, len(one.embedding) if one else 0)
     index = MultiIndex(vectors)
-    n_right = len(index.right)
+    if candidates is None:
+        candidates = max(index.share_for(recall, k), (k + 1) / max(1, int(index.sizes.sum())))
+    index.sample, n_right = None, len(index.right)  # tasks don't need the sample
     blocks = [max(1, -(-int(n) // BLOCK_ROWS)) for n in index.sizes.sum(1)]
-    parts = max(1, -(-queries.count() // BLOCK_ROWS))
+    parts = max(1, -(-queries.count() // QUERY_ROWS))
     keys = ("centroid", "block", "part")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +184,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
-                ids, places = some.column("vec_id").to_numpy(), []
+                part, places = some.column("part").to_pylist(), []
                 for row, query in enumerate(matrix(some.column("embedding"))):
-                    places += [(row, first, block, int(ids[row]) // 20 % parts, second)
+                    places += [(row, first, block, part[row], second)
                                for first, second in index.passed(query, candidates).items()
                                for block in range(blocks[first])]
                 if places:
@@ -193,8 +217,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     entries = index.cells(vectors).select(
         first.alias("centroid"), block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
         "vec_id", "embedding", "cell")
-    asked = queries.mapInArrow(spread, "centroid int, block int, part int, vec_id long, embedding array<double>, "
-                                       "cells array<int>")
+    asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).mapInArrow(
+        spread, "centroid int, block int, part int, vec_id long, embedding array<double>, cells array<int>")
     found = (entries.groupBy(*keys).cogroup(asked.groupBy(*keys))
              .applyInArrow(score, "query_id long, vec_id long, score double"))
     nearest = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(

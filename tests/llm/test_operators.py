@@ -182,24 +182,28 @@ def test_fuse_filter(n):
     assert exact_dedup.in_filter(filled, keys[n:]).mean() < 0.02 or n < 5000
 
 
-def test_near_duplicates(spark, docs, texts, empty):
-    @lru_cache(None)
-    def fingerprint(text):
-        words = text.lower().split()
-        shingles = [b" ".join(words[k:k + 4]) for k in range(max(1, len(words) - 3))] if words else []
-        ones = Counter(b for s in shingles for b in range(64) if xxhash.xxh64_intdigest(s, 42) >> b & 1)
-        return sum(1 << b for b, n in ones.items() if 2 * n > len(shingles))
+@lru_cache(None)
+def fingerprint(text: bytes) -> int:
+    words = text.lower().split()
+    shingles = [b" ".join(words[k:k + 4]) for k in range(max(1, len(words) - 3))] if words else []
+    ones = Counter(b for s in shingles for b in range(64) if xxhash.xxh64_intdigest(s, 42) >> b & 1)
+    return sum(1 << b for b, n in ones.items() if 2 * n > len(shingles))
 
-    found = by_id(simhash.near_duplicates(docs))
+
+def near_groups(texts: dict[int, bytes]) -> dict[int, tuple[str, int]]:
+    """Fingerprint and group of each text, by comparing all with all."""
     prints = {i: fingerprint(t) for i, t in texts.items()}
     group = {i: i for i in prints}
     while True:
         new = {i: min(group[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 4) for i in prints}
         if new == group:
-            break
+            return {i: (f"{prints[i]:016x}", group[i]) for i in prints}
         group = new
-    assert {i: (r.fingerprint, r.component_id) for i, r in found.items()} == {
-        i: (f"{prints[i]:016x}", group[i]) for i in prints}
+
+
+def test_near_duplicates(spark, docs, texts, empty):
+    found = by_id(simhash.near_duplicates(docs))
+    assert {i: (r.fingerprint, r.component_id) for i, r in found.items()} == near_groups(texts)
     assert simhash.near_duplicates(empty).count() == 0
 
 
