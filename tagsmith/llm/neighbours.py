@@ -62,8 +62,14 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def centroids(points: np.ndarray, n: int, steps: int = 15) -> np.ndarray:
-    """k-means from a fixed start."""
-    centres = points[np.random.default_rng(0).permutation(len(points))[:n]]
+    """k-means with up to n centres.  It starts from points drawn with a chance that
+    grows with their squared distance from those drawn before, the same ones each time."""
+    rng = np.random.default_rng(0)
+    chosen, far = [0], ((points - points[0]) ** 2).sum(1)
+    while len(chosen) < n and far.any():
+        chosen.append(int(rng.choice(len(points), p=far / far.sum())))
+        far = np.minimum(far, ((points - points[chosen[-1]]) ** 2).sum(1))
+    centres = points[chosen]
     for _ in range(steps):
         nearest = quantise(points, centres)
         sums = np.zeros_like(centres)
