@@ -7,7 +7,8 @@
   into one task), tags are hashed into blocks and each block pair is scored
   in one ``applyInPandas`` task with a matrix product; each task returns
   only its top 5 per tag, and a final ranking picks the overall top 5.
-  Block size bounds the memory of a task whatever the data size.
+  Blocks are bounded by their tags and by their profile rows, so a task's
+  memory doesn't grow with the data.
 * ``connected_components`` (and ``tag_components`` by it): trees of pointers to
   smaller nodes, joined and shortened every round while the edges between them
   fall together; checkpointed to the shared checkpoint folder to cut lineage.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from tagsmith.session import cut_lineage
 
 SIMILAR_SCHEMA = "tag string, other string, similarity double, key double"
+BLOCK_PROFILE_ROWS = 1_000_000  # two such blocks and their copies in pandas take some hundred MB
 
 
 def _block_top_k(k: int):
@@ -81,7 +83,8 @@ def _block_top_k(k: int):
     return score
 
 
-def similar_tags(counts: DataFrame, k: int = 5, block_size: int | None = None) -> DataFrame:
+def similar_tags(counts: DataFrame, k: int = 5, block_size: int | None = None,
+                 block_rows: int = BLOCK_PROFILE_ROWS) -> DataFrame:
     """For each tag, the k tags with the most similar keyword profile
     (cosine > 0; ties by tag), with rank.  The empty tag is left out.
 
@@ -89,14 +92,16 @@ def similar_tags(counts: DataFrame, k: int = 5, block_size: int | None = None) -
     blocks plus one), and each task holds a block-by-block score matrix.
     By default blocks hold about 1/32 of the tags, between 512 and 4096, so
     the replication stays near 33 while a task's matrix stays under about
-    130 MB.
+    130 MB.  Where profiles are long there are more blocks, of ``block_rows``
+    profile rows on average.
     """
     prof = counts.where(F.col("tag") != "").select("tag", "keyword", "cnt")
-    norms = prof.groupBy("tag").agg(F.sqrt(F.sum(F.col("cnt").cast("double") ** 2)).alias("norm"))
-    n_tags = norms.count()
+    norms = prof.groupBy("tag").agg(F.sqrt(F.sum(F.col("cnt").cast("double") ** 2)).alias("norm"),
+                                    F.count(F.lit(1)).alias("n_rows"))
+    n_tags, n_rows = norms.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_rows"), F.lit(0))).first()
     if block_size is None:
         block_size = min(4096, max(512, math.ceil(n_tags / 32)))
-    blocks = max(1, math.ceil(n_tags / block_size))
+    blocks = max(1, math.ceil(n_tags / block_size), math.ceil(n_rows / block_rows))
     w = (prof.join(norms, "tag")
          .select("tag", "keyword", (F.col("cnt") / F.col("norm")).alias("w"),
                  F.pmod(F.xxhash64("tag"), F.lit(blocks)).cast("int").alias("blk")))

@@ -67,8 +67,8 @@ def test_components_and_pagerank(spark, tables, d):
 
 
 @pytest.mark.skipif(not DIRS, reason="TEST_DATA_DIR is not set")
-@pytest.mark.parametrize("block_size", [1024, 40])
-def test_similar_tags_single_and_many_blocks(spark, tables, block_size):
+@pytest.mark.parametrize(("block_size", "block_rows"), [(1024, 1_000_000), (40, 1_000_000), (1024, 300)])
+def test_similar_tags_single_and_many_blocks(spark, tables, block_size, block_rows):
     d = DIRS[0]
     cnt = brute.counts((r["title"], r["tags"]) for r in tables(d, "questions"))
     prof = defaultdict(dict)
@@ -90,7 +90,7 @@ def test_similar_tags_single_and_many_blocks(spark, tables, block_size):
             exp[(t, i + 1)] = (o, s)
     counts = index_jobs.count_keyword_tags(spark, d)
     got = {(r.tag, r.rank): (r.other, r.similarity)
-           for r in graph.similar_tags(counts, 5, block_size).collect()}
+           for r in graph.similar_tags(counts, 5, block_size, block_rows).collect()}
     assert got.keys() == exp.keys()
     for key, (o, s) in exp.items():
         assert abs(got[key][1] - s) < 1e-9
