@@ -39,12 +39,16 @@ def counts(rows):
     return dict(out)
 
 
-def recommend(title, cnt_by_keyword, k=3):
+def scores(title, cnt_by_keyword):
     score = Counter()
     for kw in request_keywords(title):
         for tag, c in cnt_by_keyword.get(kw, {}).items():
             score[tag] += c
-    ranked = sorted(score.items(), key=lambda x: (-x[1], x[0].encode("utf-8")))[:k]
+    return score
+
+
+def recommend(title, cnt_by_keyword, k=3):
+    ranked = sorted(scores(title, cnt_by_keyword).items(), key=lambda x: (-x[1], x[0].encode("utf-8")))[:k]
     return sorted((t for t, _ in ranked), key=lambda s: s.encode("utf-8"))
 
 

@@ -59,7 +59,8 @@ def test_matches_are_summed_before_they_move(spark):
         text = plan(rec.recommend(reqs, counts))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin LeftOuter" in text and "partial_sum(cnt" in text
+    # Matches are added up inside the tasks and never become rows.
+    assert "MapInArrow" in text and "Join" not in text
     assert any(e.startswith("keyword") for e in hash_exchanges(text))
 
 

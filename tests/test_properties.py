@@ -53,3 +53,24 @@ def test_recommendations_match_definition(spark, history, titles, parts):
     for tags in got.values():
         assert len(tags) <= 3 and len(set(tags)) == len(tags)
         assert tags == sorted(tags, key=lambda s: s.encode("utf-8"))
+
+
+@SETTINGS
+@given(history=HISTORY, titles=st.lists(TITLES.filter(lambda t: t is not None), max_size=8),
+       named=st.lists(TAGS, max_size=3, unique=True))
+def test_an_index_in_many_blocks_scores_alike(spark, history, titles, named):
+    counts = ix.keyword_tag_counts(frame(spark, history))
+    idx = brute.by_keyword(brute.counts(history))
+    reqs = spark.createDataFrame([(i, t, named) for i, t in enumerate(titles)],
+                                 "request_id bigint, title string, named array<string>")
+    exp = {(i, tag): s for i, t in enumerate(titles) for tag, s in brute.scores(t, idx).items()}
+    scores = rec.request_scores(reqs.drop("named"), counts, block_pairs=3)
+    assert {(r.request_id, r.tag): r.score for r in scores.collect() if r.tag is not None} == exp
+    assert {r.request_id for r in scores.collect()} == set(range(len(titles)))
+    some = [r for r in rec.request_scores(reqs, counts, 1, block_pairs=3).collect() if r.tag is not None]
+    got = {(r.request_id, r.tag): r.score for r in some}
+    assert len(got) == len(some) and got.items() <= exp.items()
+    assert {p for p in exp if p[1] in named} <= got.keys()
+    for i in range(len(titles)):
+        others = [(-s, tag.encode("utf-8"), tag) for (n, tag), s in exp.items() if n == i and tag not in named]
+        assert not others or (i, min(others)[2]) in got
