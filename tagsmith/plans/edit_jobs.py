@@ -79,7 +79,7 @@ def tag_acceptance_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     kept (still in the final tags), kept_share.
     """
     top = cut_lineage(rec.top_k_tags(rec.request_scores(edited_requests(spark, data_dir),
-                                                        published_counts(spark, data_dir))))
+                                                        published_counts(spark, data_dir), rec.TOP_K)))
     suggested = (edited_requests(spark, data_dir).select("request_id").join(top, "request_id", "left")
                  .groupBy("request_id").agg(F.sort_array(F.collect_list("tag")).alias("tags")))
     final = ed.apply_tag_edits(suggested, load(spark, data_dir, TAG_EDITS))

@@ -51,7 +51,8 @@ def score_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.top_k_tags(score_tags(spark, data_dir), rec.TOP_K)
+    scores = rec.request_scores(accepted_requests(spark, data_dir), published_counts(spark, data_dir), rec.TOP_K)
+    return rec.top_k_tags(scores, rec.TOP_K)
 
 
 def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
