@@ -38,9 +38,11 @@ def review_tags(questions: DataFrame, counts: DataFrame, k: int = rec.TOP_K) ->
     examined = (current_questions(questions, ("title", "tags"))
                 .select(F.col("id").alias("request_id"), "title", F.array_sort(tag_set(F.col("tags"))).alias("tags"))
                 .where(F.col("title").isNotNull() & (F.size("tags") >= 1)))
-    known = examined.join(own_counts(questions, examined), "request_id", "left")
+    # Only tags in ``own`` lose anything, so the best of the others stay the best.
+    known = (examined.join(own_counts(questions, examined), "request_id", "left")
+             .withColumn("named", F.array_union("tags", F.coalesce(F.map_keys("own"), F.array().cast("array<string>")))))
     others = F.col("score") - F.coalesce(F.try_element_at("own", F.col("tag")), F.lit(0))
-    scores = (rec.request_scores(examined, counts).where("tag IS NOT NULL").join(known, "request_id")
+    scores = (rec.request_scores(known, counts, k).where("tag IS NOT NULL").join(known, "request_id")
               .withColumn("score", others).where("score > 0")
               .withColumn("is_own", F.array_contains("tags", F.col("tag"))))
     order = Window.partitionBy("request_id").orderBy(F.desc("score"), "tag")
