@@ -29,13 +29,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return Path(root)
-
-
 @pytest.fixture(scope="session")
 def tables():
     """name -> list of row dicts, per data folder (cached)."""

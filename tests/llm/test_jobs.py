@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
-from conftest import data_root
+from table_folders import data_root
 from test_alignment import expected as aligned
 from test_operators import made_up_texts, near_groups, shared_words, vocabulary, without_repeats
 from tokenizers import Tokenizer

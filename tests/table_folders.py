@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pytest
+
 
 def data_dirs() -> list[str]:
     """Small table sets: the smallest scale and, when present, the copy
@@ -17,3 +19,10 @@ def data_dirs() -> list[str]:
     if odd.is_dir():
         out.append(str(odd))
     return out
+
+
+def data_root() -> Path:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(root)
