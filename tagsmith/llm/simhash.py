@@ -86,7 +86,7 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
         masks = F.array(*(F.lit(_mask(k, segments)) for k in ring))
         return F.bit_count(apart.bitwiseAND(F.element_at(masks, start.cast("int")))) <= segments - 1
 
-    return (held.join(sought, "key").where(F.col("src") < F.col("dst")).where(within(3)).where(within(4))
+    return (held.join(sought.hint("merge"), "key").where(F.col("src") < F.col("dst")).where(within(3)).where(within(4))
             .where(F.bit_count(apart) <= MOST_BITS).select("src", "dst").distinct())
 
 
@@ -96,13 +96,15 @@ def near_duplicates(docs: DataFrame, words_in_shingle: int = WORDS) -> DataFrame
 
     Texts without words have fingerprint zero and link like any other.  Rows
     with a null id take part; a component of such rows alone has a null id.
+
+    All joined tables grow with the documents, so none is broadcast through the driver.
     """
     hashed = cut_lineage(fingerprints(docs, words_in_shingle))
     nodes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     parts = connected_components(linked_fingerprints(nodes.select("fingerprint")))
-    nodes = (nodes.join(parts, nodes.fingerprint == parts.node, "left")
+    nodes = (nodes.join(parts.hint("merge"), nodes.fingerprint == parts.node, "left")
              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("part")))
     firsts = nodes.groupBy("part").agg(F.min("first").alias("component_id"))
-    known = nodes.join(firsts, "part").select("fingerprint", "component_id")
-    return hashed.join(known, "fingerprint").select(
+    known = nodes.join(firsts.hint("merge"), "part").select("fingerprint", "component_id")
+    return hashed.join(known.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -126,7 +126,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     half, and edges are moved up to the nodes pointed to, where most of them
     fall together or vanish.  It ends when no edge is left and every node points
     to its root.  Neighbours are reduced to their minimum before they are
-    shuffled, so a node may have any number.
+    shuffled, so a node may have any number.  The trees grow with the data, so
+    joins ask for a merge: a broadcast would be built in the driver's memory.
     """
     edges = cut_lineage(edges.select("src", "dst")
                         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
@@ -134,13 +135,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         nearest = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))
         is_root = F.col("parent") == F.col("node")
-        trees = cut_lineage(trees.join(nearest, "node", "left").select(
+        trees = cut_lineage(trees.join(nearest.hint("merge"), "node", "left").select(
             "node", F.when(is_root, F.least("node", "near")).otherwise(F.col("parent")).alias("parent")))
         above = trees.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
-        jumped = cut_lineage(trees.join(above, "parent").select("node", "parent", "grand"))
+        jumped = cut_lineage(trees.join(above.hint("merge"), "parent").select("node", "parent", "grand"))
         trees = jumped.select("node", F.col("grand").alias("parent"))
-        up = edges.join(trees.select(F.col("node").alias("src"), F.col("parent").alias("a")), "src")
-        up = up.join(trees.select(F.col("node").alias("dst"), F.col("parent").alias("b")), "dst")
+        up = edges.join(trees.select(F.col("node").alias("src"), F.col("parent").alias("a")).hint("merge"), "src")
+        up = up.join(trees.select(F.col("node").alias("dst"), F.col("parent").alias("b")).hint("merge"), "dst")
         edges = cut_lineage(up.where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
                             .distinct())
         if edges.isEmpty() and jumped.where(F.col("parent") != F.col("grand")).isEmpty():

@@ -207,6 +207,13 @@ def test_near_duplicates(spark, docs, texts, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_are_joined_without_the_drivers_memory(spark, docs):
+    found = simhash.near_duplicates(docs)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()  # as it ran
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_links_between_fingerprints(spark):
     rng, values = random.Random(4), set()
     for _ in range(60):
