@@ -20,12 +20,13 @@ from tagsmith.sources.tables import read_table
 
 def matching(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataFrame:
     """``docs`` joined with ``found`` by doc_id, a null id being an id.  Columns
-    of ``found`` beside the id get a prefix that no column of ``docs`` has."""
+    of ``found`` beside the id get a prefix that no column of ``docs`` has.  ``found``
+    grows with the documents, so it is not broadcast through the driver."""
     prefix = "_"
     while any(c.startswith(prefix) for c in docs.columns):
         prefix += "_"
     found = found.toDF(*(prefix + c for c in found.columns))
-    return docs.join(found, docs.doc_id.eqNullSafe(found[prefix + "doc_id"]), how)
+    return docs.join(found.hint("merge"), docs.doc_id.eqNullSafe(found[prefix + "doc_id"]), how)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,6 +33,13 @@ def test_stages_keep_columns_and_clean_texts(spark, docs, tmp_path):
     assert corpus_pipeline.mix_by_source(spark, docs, str(tmp_path)).columns == docs.columns
 
 
+def test_kept_documents_are_found_without_the_drivers_memory(spark, docs):
+    kept = corpus_pipeline.matching(docs, docs.select("doc_id"))
+    kept.collect()
+    plan = kept._jdf.queryExecution().executedPlan().toString()  # as it ran
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_whole_pipeline_on_no_documents(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     spark.createDataFrame([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
