@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import brute
 from table_folders import data_dirs
-from tagsmith.operators import authors, bursts, communities, duplicates
+from tagsmith.operators import authors, bursts, communities, duplicates, review
 from tagsmith.operators.sessions import session_visits
 from tagsmith.plans import history_jobs, learn_jobs, recommend_jobs
 
@@ -173,6 +173,27 @@ def test_accuracy_over_time(spark, tables, d):
         assert found[month] == pytest.approx((len(judged), *(sum(c) / len(judged) for c in zip(*judged, strict=True))))
 
 
+def test_past_scores_keep_matches_inside_tasks(spark):
+    # Invented questions: each minute one, some at the same time.
+    words, tags = ["sort", "list", "map", "", "Ärger"], ["c", "java", "C", "c++", ""]
+    rows = [(i, f"{words[i % 5]} {words[i * i % 5]} {words[i % 3]}", f"{tags[i % 4]}|{tags[i % 5]}",
+             datetime(2010, 1, 1) + timedelta(minutes=i // 3)) for i in range(120)]
+    asked = spark.createDataFrame(rows, "request_id long, title string, tags string, created timestamp").drop("tags")
+    history = spark.createDataFrame(rows, "id long, title string, tags string, created timestamp")
+    scores = review.past_scores(asked, history, 3, period_rows=5, cells=10)
+    assert "Join" not in scores._sc._jvm.PythonSQLUtils.explainString(scores._jdf.queryExecution(), "simple")
+    found = defaultdict(dict)
+    for r in scores.collect():
+        found[r.request_id][r.tag] = r.score
+    for i, title, _, created in rows:
+        index = defaultdict(Counter)
+        for (word, tag), n in brute.counts([r[1:3] for r in rows if r[3] < created]).items():
+            index[word][tag] += n
+        expected = scores_of(title, index)
+        assert ranked(found[i]) == ranked(expected)
+        assert found[i].items() <= dict(expected).items()
+
+
 def expected_bursts(months, tags):
     """months: [(month, n)]; tags: tag -> {month: r} -> {(tag, first): (last, questions)}."""
     out = {}
