@@ -1,10 +1,9 @@
 """Dividing a weighted graph into communities by modularity.
 
-Every node starts alone.  In each round every group looks for the neighbour whose
-union raises modularity most.  It joins it if that one finds hardly anything
-better; the best pair of all always joins.  When no union helps any more, single
-nodes move to the neighbouring group where they fit best, half of them at a time.
-Groups that a move left in pieces are split.
+Every node starts alone.  Nodes move to the neighbouring group where they fit best,
+half of them at a time.  Then each group becomes one node of a smaller graph, whose
+nodes move in the same way, until no union helps any more.  At last the single nodes
+move once more.  Groups that a move left in pieces are split.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from tagsmith.operators.graph import connected_components
 from tagsmith.session import cut_lineage
 
-NEARLY = 0.95  # of the other group's best gain
 MOVES = 16
 LEAST = 1e-12  # gains below are rounding
 
@@ -24,40 +22,41 @@ def _groups(members: DataFrame, prefix: str) -> DataFrame:
     return members.groupBy(F.col("community").alias(prefix)).agg(F.sum("degree").alias(f"{prefix}_degree"))
 
 
-def join_groups(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """``members`` after one round of joining, with ``moved``."""
-    ends = [members.select(F.col("node").alias(c), F.col("community").alias(g)) for c, g in (("src", "a"), ("dst", "b"))]
-    between = (links.join(ends[0], "src").join(ends[1], "dst").where("a <> b").groupBy("a", "b")
-               .agg(F.sum("weight").alias("weight")).join(_groups(members, "a"), "a").join(_groups(members, "b"), "b"))
-    gain = F.col("weight") / total - F.col("a_degree") * F.col("b_degree") / (2 * total * total)
-    # Both sides order their gains alike, so the best pair of all chooses each other.
-    best = F.min(F.struct((-gain).alias("less"), F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), "b"))
-    chosen = (between.where(gain > LEAST).groupBy("a").agg(best.alias("best"))
-              .select("a", F.col("best.b").alias("b"), (-F.col("best.less")).alias("gain")))
-    other = chosen.select(F.col("a").alias("b"), F.col("b").alias("its"), F.col("gain").alias("its_gain"))
-    mutual = F.col("its") == F.col("a")
-    joins = (chosen.join(other, "b").where((mutual & (F.col("a") > F.col("b")))
-                                           | (~mutual & (F.col("gain") >= NEARLY * F.col("its_gain")))).select("a", "b"))
-    joins = joins.join(joins.select(F.col("a").alias("b")), "b", "left_anti")  # its target stays
-    return members.join(joins.withColumnRenamed("a", "community"), "community", "left").select(
-        "node", F.coalesce("b", "community").alias("community"), "degree", F.col("b").isNotNull().alias("moved"))
-
-
 def move_nodes(links: DataFrame, members: DataFrame, total: float, turn: int) -> DataFrame:
-    """``members`` after half of the nodes moved to the group they fit best."""
-    near = links.join(members.select(F.col("node").alias("dst"), "community"), "dst").select("src", "community", "weight")
-    own = members.select(F.col("node").alias("src"), "community", F.lit(0.0).alias("weight"))
-    here = F.col("community") == F.col("own")
-    rest = F.col("community_degree") - F.when(here, F.col("degree")).otherwise(0)
+    """``members`` after half of the nodes moved to the group they fit best; ``unsettled``
+    are all that fit better elsewhere."""
+    near = (links.join(members.select(F.col("node").alias("dst"), "community"), "dst")
+            .select("src", "src_degree", "community", "weight", F.lit(False).alias("here")))
+    own = members.select(F.col("node").alias("src"), F.col("degree").alias("src_degree"), "community",
+                         F.lit(0.0).alias("weight"), F.lit(True).alias("here"))
+    rest = F.col("community_degree") - F.when(F.col("here"), F.col("degree")).otherwise(0)
     fit = F.col("weight") - F.col("degree") * rest / (2 * total)
-    best = (near.unionByName(own).groupBy("src", "community").agg(F.sum("weight").alias("weight"))
-            .join(_groups(members, "community"), "community")
-            .join(members.select(F.col("node").alias("src"), F.col("community").alias("own"), "degree"), "src")
-            .groupBy(F.col("src").alias("node"), "own", "degree")
-            .agg(F.max(F.struct(fit.alias("fit"), "community")).alias("best"), F.max(F.when(here, fit)).alias("now")))
-    moves = (F.xxhash64("node", F.lit(turn)) % 2 == 0) & (F.col("best.fit") > F.col("now") + LEAST * total)
-    return best.select("node", F.when(moves, F.col("best.community")).otherwise(F.col("own")).alias("community"), "degree",
-                       (moves & (F.col("best.community") != F.col("own"))).alias("moved"))
+    best = (near.unionByName(own).groupBy("src", "community")
+            .agg(F.sum("weight").alias("weight"), F.max("src_degree").alias("degree"), F.max("here").alias("here"))
+            .join(_groups(members, "community"), "community").groupBy(F.col("src").alias("node"))
+            .agg(F.max(F.struct(fit.alias("fit"), "community")).alias("best"), F.max("degree").alias("degree"),
+                 F.max(F.when(F.col("here"), F.struct(fit.alias("fit"), "community"))).alias("now")))
+    unsettled = ((F.col("best.fit") > F.col("now.fit") + LEAST * total)
+                 & (F.col("best.community") != F.col("now.community")))
+    moves = unsettled & (F.xxhash64("node", F.lit(turn)) % 2 == 0)
+    return best.select("node", F.when(moves, F.col("best.community")).otherwise(F.col("now.community")).alias("community"),
+                       "degree", unsettled.alias("unsettled"))
+
+
+def settle(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """``members`` after ``MOVES`` rounds of moves, or as soon as all nodes fit best where they are."""
+    links = cut_lineage(links.join(members.select(F.col("node").alias("src"), F.col("degree").alias("src_degree")), "src"))
+    for turn in range(MOVES):
+        members = cut_lineage(move_nodes(links, members, total, turn))
+        if members.where("unsettled").isEmpty():
+            break
+    return members.drop("unsettled")
+
+
+def _between(links: DataFrame, members: DataFrame) -> DataFrame:
+    """``links`` with the groups a and b of their ends."""
+    ends = [members.select(F.col("node").alias(c), F.col("community").alias(g)) for c, g in (("src", "a"), ("dst", "b"))]
+    return links.join(ends[0], "src").join(ends[1], "dst")
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -68,18 +67,22 @@ def communities(edges: DataFrame) -> DataFrame:
     members = cut_lineage(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
                           .withColumn("community", F.col("node")))
     total = (members.agg(F.sum("degree")).first()[0] or 0) / 2
-    joining = bool(total)
-    while joining:
-        members = cut_lineage(join_groups(links, members, total))
-        joining = not members.where("moved").isEmpty()
-    quiet = turn = 0
-    while total and turn < MOVES and quiet < 3:
-        members = cut_lineage(move_nodes(links, members, total, turn))
-        quiet = quiet + 1 if members.where("moved").isEmpty() else 0
-        turn += 1
+    nodes, n_nodes, near = members, members.count(), links  # of the graph of groups
+    while n_nodes:
+        moved = settle(near, nodes, total)
+        near = cut_lineage(_between(near, moved).where("a <> b").groupBy(F.col("a").alias("src"), F.col("b").alias("dst"))
+                           .agg(F.sum("weight").alias("weight")))
+        joined = moved.select(F.col("node").alias("community"), F.col("community").alias("group"))
+        members = cut_lineage(members.join(joined, "community").select("node", F.col("group").alias("community"), "degree"))
+        nodes = cut_lineage(_groups(members, "node").select("node", F.col("node").alias("community"),
+                                                            F.col("node_degree").alias("degree")))
+        before, n_nodes = n_nodes, nodes.count()
+        if n_nodes == before:
+            break
+    if n_nodes:
+        members = settle(links, members, total)
 
-    ends = [members.select(F.col("node").alias(c), F.col("community").alias(g)) for c, g in (("src", "a"), ("dst", "b"))]
-    inside = links.join(ends[0], "src").join(ends[1], "dst").where("a = b AND src < dst").select("src", "dst")
+    inside = _between(links, members).where("a = b AND src < dst").select("src", "dst")
     whole = members.select("node").join(connected_components(inside), "node", "left").select(
         "node", F.coalesce("component", "node").alias("community"))
     sizes = whole.groupBy("community").agg(F.count("*").alias("size"))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import brute
@@ -302,6 +303,22 @@ def test_tag_communities(spark, d):
     check_communities(history_jobs.tag_communities(spark, d).collect(), edges)
 
 
+def test_communities_need_few_rounds(spark, monkeypatch):
+    # A chain whose links grow: each node is drawn to the next one, not back.
+    edges = {(f"{i:03}", f"{i + 1:03}"): round(1000 * 1.06 ** i) for i in range(150)}
+    rounds, cut = [], communities.cut_lineage
+
+    def counted(df):
+        rounds.append(1)
+        assert len(rounds) <= 95
+        return cut(df)
+
+    monkeypatch.setattr(communities, "cut_lineage", counted)
+    links = spark.createDataFrame([(*pair, n) for pair, n in edges.items()], "src string, dst string, weight long")
+    found = communities.communities(links).collect()
+    check_communities([Row(tag=r.node, community=r.community, size=r.size) for r in found], edges)
+
+
 def test_no_communities(spark):
     assert communities.communities(spark.createDataFrame([], "src string, dst string, weight long")).count() == 0
 
