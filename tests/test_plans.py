@@ -69,3 +69,18 @@ def test_first_delivery_is_one_aggregate(spark):
     assert "Window" not in text and len(hash_exchanges(text)) == 1
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,received_at:timestamp" in text \
         or "ReadSchema: struct<delivery_id:bigint,topic:string" in text
+
+
+def test_index_is_copied_for_few_shares_of_requests(spark):
+    """However many shuffle partitions there are."""
+    counts = spark.range(3000).selectExpr("concat('w', id % 100) AS keyword", "concat('t', id DIV 100) AS tag", "id AS cnt")
+    reqs = spark.createDataFrame([(1, "w1 w2"), (2, "w3")], "request_id bigint, title string")
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        scores = rec.request_scores(reqs, counts, 3)
+        assert scores.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert [(r.request_id, r.tag, r.score) for r in rec.top_k_tags(scores, 1).orderBy("request_id").collect()] == [
+        (1, "t29", 5803), (2, "t29", 2903)]
